@@ -58,6 +58,6 @@ def money_sum(c: Column | str) -> Column:
 
 
 def mean_double(c: Column | str) -> Column:
-    """Mean of an amount computed as sum / count in double precision."""
+    """Mean of a decimal(10,2) amount: exact decimal sum divided by the count, as a double."""
     c = _col(c)
-    return (F.sum(c.cast("double")) / F.count(c)).cast("double")
+    return (F.sum(c.cast("decimal(10,2)")).cast("decimal(20,2)") / F.count(c)).cast("double")
