@@ -67,7 +67,12 @@ def order_rule_flags(deduped: DataFrame) -> DataFrame:
 def clean_orders(orders: DataFrame, aliases: DataFrame) -> DataFrame:
     """Dedup, parse dates, harmonize cities, fill couriers, drop bad quantities and
     prices, map statuses, derive the line amount and the return flag."""
-    flagged = order_rule_flags(dedup_orders_first(orders))
+    return validate_orders(dedup_orders_first(orders), aliases)
+
+
+def validate_orders(deduped: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every cleaning rule after the dedup, on rows already reduced to one per number."""
+    flagged = order_rule_flags(deduped)
     kept = flagged.where(F.col("date_commande_p").isNotNull()
                          & (F.col("quantite_p") > 0) & (F.col("prix_unitaire_p") > 0))
     harmonized = harmonize_city(kept, "ville_livraison", aliases)
