@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from souk.plans import quality
 from souk.plans.build import StarBuilder
-from souk.plans.star import dim_product_rows, orphan_customer_ids
+from souk.plans.star import dim_customer_rows, dim_product_rows, orphan_customer_ids
 
 
 def blank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,21 +20,21 @@ def rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, hit and out of every cleaning rule."""
     b = StarBuilder(spark, tables_dir)
     return quality.rule_audit(b.orders_feed, b.customers_feed, b.clean_products, b.fact_build.staged,
-                              b.dim_customer, b.as_of)
+                              b.customer_ids, b.as_of)
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star rows that the typed warehouse tables would reject."""
     b = StarBuilder(spark, tables_dir)
     return quality.constraint_violations({
-        "dim_temps": b.dim_date, "dim_region": b.dim_region, "dim_client": b.dim_customer,
+        "dim_temps": b.dim_date, "dim_region": b.dim_region, "dim_client": dim_customer_rows(b.clean_customers, b.as_of),
         "dim_produit": dim_product_rows(b.clean_products), "fact_commandes": b.fact_build.staged})
 
 
 def orphan_customer_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact customer ids missing from the customer dimension."""
     b = StarBuilder(spark, tables_dir)
-    return orphan_customer_ids(b.fact_rows, b.dim_customer)
+    return orphan_customer_ids(b.fact_rows, b.customer_ids)
 
 
 def orphan_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behavioural customer segments from k-means on recency, frequency and spending."""
     b = StarBuilder(spark, tables_dir)
-    summary = analytics.customer_order_summary(b.fact_rows, b.dim_date, b.dim_customer, b.calendar_rows)
+    summary = analytics.customer_order_summary(b.fact_rows, b.dim_date, b.customer_ids, b.calendar_rows)
     return models.customer_kmeans_segments(summary, b.as_of)
 
 

@@ -22,14 +22,14 @@ SNAPSHOT_DAY = dt.date(2024, 6, 30)
 
 
 def _history(b: StarBuilder) -> DataFrame:
-    return history.customer_history(b.dim_customer, b.customer_updates, b.aliases, b.cities)
+    return history.customer_history(b.clean_customers, b.customer_updates, b.aliases, b.cities)
 
 
 def scd2_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the customer change feed as type-2 history, written as a new snapshot."""
     b = StarBuilder(spark, tables_dir)
     changes = history.prepare_customer_changes(b.customer_updates, b.aliases)
-    unknown = history.unknown_customer_changes(changes, b.dim_customer).count()
+    unknown = history.unknown_customer_changes(changes, b.customer_ids).count()
     log.info("%d customer changes name unknown customers and were ignored", unknown)
     wh = Warehouse(spark, new_work_dir(spark, "customer-history"))
     wh.replace("dim_client_history", _history(b))

@@ -83,13 +83,13 @@ def payment_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fact customer id: first and last orders, volumes, revenue, returns, known."""
     b = _b(spark, tables_dir)
-    return analytics.customer_order_summary(b.fact_rows, b.dim_date, b.dim_customer, b.calendar_rows)
+    return analytics.customer_order_summary(b.fact_rows, b.dim_date, b.customer_ids, b.calendar_rows)
 
 
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
     b = _b(spark, tables_dir)
-    summary = analytics.customer_order_summary(b.fact_rows, b.dim_date, b.dim_customer, b.calendar_rows)
+    summary = analytics.customer_order_summary(b.fact_rows, b.dim_date, b.customer_ids, b.calendar_rows)
     return analytics.rfm_scores(summary, b.as_of)
 
 

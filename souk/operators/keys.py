@@ -38,6 +38,24 @@ def assign_dense_keys(df: DataFrame, key: str, start: int | Column = 0,
     return out.select(key, *df.columns)
 
 
+def assign_unique_keys(df: DataFrame, key: str, start: int | Column = 0,
+                       order_cols: list[str] | None = None, buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
+    """Add `key`: unique positive integers above `start`, in one pass.
+
+    Rows are numbered within their hash bucket (one shuffle); the key interleaves the
+    buckets: start + (rank - 1) * buckets + bucket + 1. Keys are reproducible and
+    partitioning-independent but not dense; use assign_dense_keys for exactly
+    start+1 .. start+N.
+    """
+    cols = order_cols or [c for c in df.columns]
+    bucket, rn = "__kb", "__kn"
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    numbered = (df.withColumn(bucket, F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)))
+                .withColumn(rn, F.row_number().over(Window.partitionBy(bucket).orderBy(*[F.col(c) for c in cols]))))
+    keyed = numbered.withColumn(key, (start_col + (F.col(rn) - 1) * buckets + F.col(bucket) + 1).cast("long"))
+    return keyed.select(key, *df.columns)
+
+
 def ordinal_key(df: DataFrame, key: str, order_cols: list[str], key_type: str = "int") -> DataFrame:
     """Number the rows 1..N in the given order, as the first column.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.operators.dedup import keep_first
-from souk.operators.keys import assign_dense_keys
+from souk.operators.keys import assign_unique_keys
 
 HISTORY_COLUMNS = ["id_client", "version", "ville", "segment", "date_debut_validite", "date_fin_validite",
                    "est_courant"]
@@ -127,10 +127,10 @@ def apply_type1(existing: DataFrame | None, entries: DataFrame, attributes: list
     if keys is not None:
         kept = latest.join(keys, key, "inner")
         fresh = latest.join(keys, key, "left_anti")
-        fresh = assign_dense_keys(fresh, sk, start, order_cols=[key])
+        fresh = assign_unique_keys(fresh, sk, start, order_cols=[key])
         out = kept.unionByName(fresh)
     else:
-        out = assign_dense_keys(latest, sk, start, order_cols=[key])
+        out = assign_unique_keys(latest, sk, start, order_cols=[key])
     return out.select(sk, key, *attributes, F.col("__feed_id").alias("last_feed_id"),
                       F.col("__received_at").alias("last_received_at"),
                       F.col("__position").alias("last_position"))

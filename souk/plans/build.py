@@ -82,6 +82,11 @@ class StarBuilder:
     def dim_customer(self) -> DataFrame:
         return star.dim_customer(self.clean_customers, self.as_of)
 
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        """The id_client values of the customer dimension (without building its keys)."""
+        return self.clean_customers.select("id_client")
+
     @cached_property
     def dim_product(self) -> DataFrame:
         return star.dim_product(self.clean_products)

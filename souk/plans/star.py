@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from souk.functions.dates import calendar_key
 from souk.functions.numbers import finite_number
 from souk.operators.cities import region_keys
-from souk.operators.keys import assign_dense_keys, ordinal_key
+from souk.operators.keys import assign_unique_keys, ordinal_key
 from souk.plans.cleaning import latest_catalog_entry
 from souk.rules import CALENDAR_END, CALENDAR_START, DECIMAL_10_2_LIMIT, RAMADAN_PERIODS
 
@@ -100,7 +100,7 @@ def dim_customer_rows(clean_customers: DataFrame, as_of: dt.date) -> DataFrame:
 
 def dim_customer(clean_customers: DataFrame, as_of: dt.date, start_key: int = 0) -> DataFrame:
     """Initial type-2 customer dimension with surrogate keys."""
-    return assign_dense_keys(dim_customer_rows(clean_customers, as_of), "sk_client", start_key).select(
+    return assign_unique_keys(dim_customer_rows(clean_customers, as_of), "sk_client", start_key).select(
         *DIM_CUSTOMER_COLUMNS)
 
 
@@ -121,7 +121,7 @@ def to_money(c) -> "F.Column":
 def dim_product(clean_entries: DataFrame, start_key: int = 0) -> DataFrame:
     """Product dimension: one row per product with its latest catalogue values."""
     rows = dim_product_rows(clean_entries).withColumn("prix_catalogue", to_money(F.col("prix_catalogue")))
-    return assign_dense_keys(rows.drop("feed_id"), "sk_produit", start_key, order_cols=["id_produit"]).select(
+    return assign_unique_keys(rows.drop("feed_id"), "sk_produit", start_key, order_cols=["id_produit"]).select(
         *DIM_PRODUCT_COLUMNS)
 
 
@@ -157,18 +157,29 @@ def fits_decimal(staged: DataFrame):
     return (F.abs(F.col("prix_unitaire")) < DECIMAL_10_2_LIMIT) & (F.abs(F.col("montant_ligne")) < DECIMAL_10_2_LIMIT)
 
 
+def typed_fact_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows that fit decimal(10,2), with money as decimal(10,2) (no key yet)."""
+    return (staged.where(fits_decimal(staged))
+            .withColumn("prix_unitaire", to_money(F.col("prix_unitaire")))
+            .withColumn("montant_ligne", to_money(F.col("montant_ligne")))
+            .select(*FACT_COLUMNS[1:]))
+
+
+def fact_from_staged(staged: DataFrame, start_key: int = 0) -> DataFrame:
+    """The fact table, with surrogate keys, from staged rows."""
+    typed = typed_fact_rows(staged)
+    return assign_unique_keys(typed, "id_fait", start_key,
+                              order_cols=["id_commande", "id_produit", "id_client"]).select(*FACT_COLUMNS)
+
+
 def fact_orders(clean_orders: DataFrame, dim_region_df: DataFrame, start_key: int = 0) -> FactBuild:
     """Order-line fact: date key, city key (-1 when unknown), warehouse types.
 
     Rows whose price or amount does not fit decimal(10,2) go to the quarantine.
     """
     staged = fact_staging(clean_orders, dim_region_df)
-    ok = fits_decimal(staged)
-    typed = staged.where(ok).withColumn("prix_unitaire", to_money(F.col("prix_unitaire"))) \
-        .withColumn("montant_ligne", to_money(F.col("montant_ligne")))
-    fact = assign_dense_keys(typed, "id_fait", start_key, order_cols=["id_commande", "id_produit", "id_client"])
-    return FactBuild(staged=staged, rows=typed.select(*FACT_COLUMNS[1:]), fact=fact.select(*FACT_COLUMNS),
-                     quarantine=staged.where(~ok))
+    return FactBuild(staged=staged, rows=typed_fact_rows(staged), fact=fact_from_staged(staged, start_key),
+                     quarantine=staged.where(~fits_decimal(staged)))
 
 
 def orphan_customer_ids(fact: DataFrame, dim_customer_df: DataFrame) -> DataFrame:

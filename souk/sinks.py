@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/_manifest"
+        self._latest: dict[str, TableVersion] | None = None
 
     # ---------------------------------------------------------------- manifest
     def _manifest(self) -> DataFrame | None:
@@ -49,28 +50,38 @@ class Warehouse:
         except Exception:
             return None
 
-    def versions(self) -> list[TableVersion]:
-        """Latest published version of every table (a few metadata rows)."""
+    def refresh(self) -> None:
+        """Re-read the manifest (one small job); needed only when another writer commits."""
         m = self._manifest()
-        if m is None:
-            return []
-        latest = m.groupBy("table_name").agg(F.max_by(F.struct(*m.columns), "seq").alias("v")).select("v.*")
-        return [TableVersion(r.table_name, r.seq, list(r.paths), r.row_count, r.run_id) for r in latest.collect()]
+        latest: dict[str, TableVersion] = {}
+        if m is not None:
+            rows = m.groupBy("table_name").agg(F.max_by(F.struct(*m.columns), "seq").alias("v")).select("v.*")
+            for r in rows.collect():
+                latest[r.table_name] = TableVersion(r.table_name, r.seq, list(r.paths), r.row_count, r.run_id)
+        self._latest = latest
+
+    def versions(self) -> list[TableVersion]:
+        """Latest published version of every table (metadata rows, read once)."""
+        if self._latest is None:
+            self.refresh()
+        return list(self._latest.values())
 
     def current(self, table: str) -> TableVersion | None:
-        for v in self.versions():
-            if v.table_name == table:
-                return v
-        return None
+        if self._latest is None:
+            self.refresh()
+        return self._latest.get(table)
 
     def _commit(self, table: str, paths: list[str], rows: int, run_id: str | None) -> TableVersion:
-        m = self._manifest()
-        seq = 1 if m is None else (m.select(F.coalesce(F.max("seq"), F.lit(0))).first()[0] + 1)
+        if self._latest is None:
+            self.refresh()
+        seq = max((v.seq for v in self._latest.values()), default=0) + 1
         entry = self.spark.createDataFrame(
             [(table, seq, paths, rows, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
             MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return TableVersion(table, seq, paths, rows, run_id)
+        version = TableVersion(table, seq, paths, rows, run_id)
+        self._latest[table] = version
+        return version
 
     # ------------------------------------------------------------------- tables
     def exists(self, table: str) -> bool:
@@ -86,13 +97,14 @@ class Warehouse:
         return reader.parquet(*v.paths)
 
     def _write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Write a new snapshot folder; the row count is observed during the write."""
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return path, rows
+        return path, int(counter.get["rows"])
 
     def replace(self, table: str, df: DataFrame, run_id: str | None = None,
                 partition_by: list[str] | None = None) -> TableVersion:
