@@ -54,9 +54,9 @@ def line_amount(quantity: Column, price: Column) -> Column:
     return F.rint(quantity * price * F.lit(100.0)) / F.lit(100.0)
 
 
-def order_rule_flags(deduped: DataFrame) -> DataFrame:
-    """Parsed values and per-rule flags of deduplicated order rows (nothing dropped)."""
-    return (deduped
+def order_rule_flags(orders: DataFrame) -> DataFrame:
+    """Parsed values and per-rule inputs of order rows (nothing dropped)."""
+    return (orders
             .withColumn("date_commande_p", parse_order_date("date_commande"))
             .withColumn("date_livraison_p", parse_order_date("date_livraison"))
             .withColumn("quantite_p", finite_number("quantite"))
@@ -64,17 +64,34 @@ def order_rule_flags(deduped: DataFrame) -> DataFrame:
             .withColumn("statut_p", normalize_status("statut")))
 
 
+def parse_orders(orders: DataFrame) -> DataFrame:
+    """Order rows with typed values in place of the texts that cleaning parses.
+
+    Parsing happens before the dedup window: each text is parsed once (a filter above
+    the window cannot be pushed below it, so the validity checks reuse the parsed
+    columns) and the shuffle carries compact dates and doubles instead of raw text.
+    """
+    return order_rule_flags(orders).select(
+        "id_commande", "id_client", "id_produit", "ville_livraison", "mode_paiement", "id_livreur",
+        "source_file", "line_no", "date_commande_p", "date_livraison_p", "quantite_p", "prix_unitaire_p", "statut_p")
+
+
 def clean_orders(orders: DataFrame, aliases: DataFrame) -> DataFrame:
     """Dedup, parse dates, harmonize cities, fill couriers, drop bad quantities and
     prices, map statuses, derive the line amount and the return flag."""
-    return validate_orders(dedup_orders_first(orders), aliases)
+    return finish_orders(dedup_orders_first(parse_orders(orders)), aliases)
 
 
 def validate_orders(deduped: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Every cleaning rule after the dedup, on rows already reduced to one per number."""
-    flagged = order_rule_flags(deduped)
-    kept = flagged.where(F.col("date_commande_p").isNotNull()
-                         & (F.col("quantite_p") > 0) & (F.col("prix_unitaire_p") > 0))
+    """Every cleaning rule after the dedup, on raw rows already reduced to one per number."""
+    return finish_orders(parse_orders(deduped), aliases)
+
+
+def finish_orders(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Drop undated rows and bad quantities or prices, harmonize the city, fill the
+    courier, derive the amount and the return flag."""
+    kept = parsed.where(F.col("date_commande_p").isNotNull()
+                        & (F.col("quantite_p") > 0) & (F.col("prix_unitaire_p") > 0))
     harmonized = harmonize_city(kept, "ville_livraison", aliases)
     return harmonized.select(
         "id_commande", "id_client", "id_produit",

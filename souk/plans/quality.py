@@ -62,7 +62,7 @@ def _rules_frame(counts: DataFrame, rules: list[Column]) -> DataFrame:
 def order_rule_counts(orders_feed: DataFrame) -> DataFrame:
     """Order cleaning rules, in the order they run."""
     raw_rows = orders_feed.select(F.count(F.lit(1))).scalar()
-    flagged = cleaning.order_rule_flags(cleaning.dedup_orders_first(orders_feed))
+    flagged = cleaning.dedup_orders_first(cleaning.parse_orders(orders_feed))
     dated = F.col("date_commande_p").isNotNull()
     good_q = F.coalesce(F.col("quantite_p") > 0, F.lit(False))
     good_p = F.coalesce(F.col("prix_unitaire_p") > 0, F.lit(False))
