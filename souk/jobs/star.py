@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from souk.operators.keys import assign_dense_keys
 from souk.operators.cities import region_keys
 from souk.plans.build import StarBuilder
 from souk.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS
+from souk.plans.star import fact_from_staged, fits_decimal
 from souk.sinks import Warehouse
 from souk.session import new_work_dir
 
+log = logging.getLogger(__name__)
+
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned order lines."""
@@ -61,11 +66,17 @@ def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order-line fact table; overflowing rows are written to a quarantine table."""
+    """The order-line fact table; rows whose amounts overflow decimal(10,2) are written
+    to a quarantine table. The keyed order lines are staged once, then split."""
     b = StarBuilder(spark, tables_dir)
-    wh = Warehouse(spark, new_work_dir(spark, "fact-quarantine"))
-    wh.replace("quarantine_fact", b.fact_build.quarantine)
-    return b.fact
+    wh = Warehouse(spark, new_work_dir(spark, "fact"))
+    wh.replace("_staging_fact", b.fact_build.staged)
+    staged = wh.read("_staging_fact")
+    wh.replace("quarantine_fact", staged.where(~fits_decimal(staged)))
+    orphans = (staged.where(fits_decimal(staged)).select("id_client").distinct()
+               .join(b.customer_ids, "id_client", "left_anti").count())
+    log.info("fact rows name %d customer ids absent from the customer dimension", orphans)
+    return fact_from_staged(staged)
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,14 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, out: str) -> DataFr
     """Values holding at least min_share of all rows, with their row counts.
 
     Counts are exact (map-side partial counts, one shuffle of one row per value and
-    task); the total is a scalar taken from the same aggregate.
+    task); the total is a scalar taken from the same aggregate. The share is compared
+    as a fraction in integers, so a value at exactly the threshold is kept.
     """
+    share = Fraction(min_share).limit_denominator(1_000_000)
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.select(F.sum("__n")).scalar()
-    return counts.where(F.col("__n") >= F.lit(min_share) * total).select(col, F.col("__n").cast("double").alias(out))
+    keep = F.col("__n") * share.denominator >= total * share.numerator
+    return counts.where(keep).select(col, F.col("__n").cast("double").alias(out))
 
 
 def bernoulli_sample(df: DataFrame, key_cols: list[str], fraction: float, seed: int) -> DataFrame:

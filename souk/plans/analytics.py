@@ -91,19 +91,31 @@ def courier_performance(fact: DataFrame, dim_date: DataFrame, calendar_rows: int
 def delivery_lead_times(fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame, calendar_rows: int) -> DataFrame:
     """Delivery days per region and order year: count, min, exact p50 and p90, max.
 
-    Exact discrete percentiles keep one counter per distinct day count, so memory
-    stays small however many rows a group has.
+    Rows are first counted per (group, day count) with map-side combining; the exact
+    percentile (smallest d with at least q of the rows at or below it) is then read
+    from cumulative counts over these few rows per group.
     """
     j = (fact.join(_cal(dim_date, calendar_rows, "date_complete", "annee"), "id_temps")
          .join(dim_region.select("id_region", "region_admin"), "id_region", "left")
          .withColumn("region_admin", F.coalesce("region_admin", F.lit(UNKNOWN_REGION)))
          .withColumn("d", F.datediff("date_livraison", "date_complete"))
          .where(F.col("d") >= 0))
-    return j.groupBy("region_admin", "annee").agg(
-        F.count(F.lit(1)).alias("n"),
+    keys = ["region_admin", "annee"]
+    counts = j.groupBy(*keys, "d").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*keys)
+    cum = counts.select(*keys, "d", "c",
+                        F.sum("c").over(w.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                        .alias("cum"), F.sum("c").over(w).alias("n"))
+
+    def first_reaching(num: int, den: int):
+        # cum / n >= num / den, in integers
+        return F.min(F.when(F.col("cum") * den >= F.col("n") * num, F.col("d")))
+
+    return cum.groupBy(*keys).agg(
+        F.max("n").cast("bigint").alias("n"),
         F.min("d").cast("int").alias("min_jours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY d)").cast("int").alias("p50_jours"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY d)").cast("int").alias("p90_jours"),
+        first_reaching(1, 2).cast("int").alias("p50_jours"),
+        first_reaching(9, 10).cast("int").alias("p90_jours"),
         F.max("d").cast("int").alias("max_jours"))
 
 
