@@ -1,4 +1,11 @@
-"""Join helpers: broadcast a side only when its size is proven small."""
+"""Join helpers: broadcast a side only when its size is proven small.
+
+Tables whose row count follows from their parameters (the calendar, per-partition
+offsets) are broadcast by hint after that bound is checked. Other lookups are left to
+the planner, which broadcasts a side only while its size estimate is under
+spark.sql.autoBroadcastJoinThreshold (re-checked at run time by adaptive execution)
+and otherwise shuffles both sides.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +16,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark df for broadcast when it has at most max_rows rows.
-
-    The check reads at most max_rows + 1 rows. Beyond the limit the join is left to
-    the planner (sort-merge or shuffled hash join, adaptive skew handling).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_bounded(df: DataFrame, known_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a table whose row count is known from its parameters (no job needed)."""
     return F.broadcast(df) if known_rows <= max_rows else df

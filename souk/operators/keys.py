@@ -63,10 +63,3 @@ def ordinal_key(df: DataFrame, key: str, order_cols: list[str], key_type: str =
     """
     w = Window.orderBy(*[F.col(c) for c in order_cols])
     return df.select(F.row_number().over(w).cast(key_type).alias(key), *df.columns)
-
-
-def current_max(df: DataFrame | None, key: str) -> Column:
-    """Largest existing key of a table as a scalar expression (0 for an empty table)."""
-    if df is None:
-        return F.lit(0).cast("long")
-    return df.select(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()

@@ -47,8 +47,3 @@ def bernoulli_sample(df: DataFrame, key_cols: list[str], fraction: float, seed:
     of its key: reproducible and independent of partitioning."""
     u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]), F.lit(1 << 53)).cast("double") / float(1 << 53)
     return df.where(u < F.lit(fraction))
-
-
-def uniform_hash(seed: int, *cols: Column) -> Column:
-    """A value in [0, 1) that depends only on the seed and the columns."""
-    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 53)).cast("double") / float(1 << 53)

@@ -192,7 +192,7 @@ def ramadan_uplift(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                F.sum(F.when(F.col("est_ramadan") == 1, F.col("montant_ligne"))).alias("ca_r"),
                F.sum(F.when(F.col("est_ramadan") == 0, F.col("montant_ligne"))).alias("ca_h"),
                F.count(F.lit(1)).alias("__rows")))
-    j = rev.join(F.broadcast(days), "annee").where(F.col("jours_ramadan") > 0)
+    j = rev.join(broadcast_bounded(days, calendar_rows), "annee").where(F.col("jours_ramadan") > 0)
     ca_r = F.coalesce(F.col("ca_r"), F.lit(0)).cast("double") / F.col("jours_ramadan")
     ca_h = F.when(F.col("jours_hors") > 0, F.coalesce(F.col("ca_h"), F.lit(0)).cast("double") / F.col("jours_hors"))
     return j.select("categorie", "annee", ca_r.alias("ca_jour_ramadan"), ca_h.alias("ca_jour_hors"),

@@ -1,6 +1,6 @@
 """Cleaning of the order, customer and catalogue feeds.
 
-Rule order is part of the contract: orders are deduplicated on their raw number
+Rule order matters: orders are deduplicated on their raw number
 before any validation, so a bad first copy wins over a good later one.
 """
 

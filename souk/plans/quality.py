@@ -25,8 +25,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def _unpivot_counts(counts: DataFrame, names: list[tuple[str, str]], label_cols: list[str]) -> DataFrame:
     """Turn a one-row frame of counts into rows (labels..., value) with `stack`."""
-    items = ", ".join(", ".join(f"'{lab}'" for lab in labels) + f", `{col}`"
-                      for col, labels in [(c, lbls) for c, lbls in names])
+    items = ", ".join(", ".join(f"'{lab}'" for lab in labels) + f", `{col}`" for col, labels in names)
     return counts.select(F.expr(f"stack({len(names)}, {items}) as ({', '.join(label_cols)}, value)"))
 
 

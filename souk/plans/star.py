@@ -12,6 +12,7 @@ from souk.functions.dates import calendar_key
 from souk.functions.numbers import finite_number
 from souk.operators.cities import region_keys
 from souk.operators.keys import assign_unique_keys, ordinal_key
+from souk.operators.projection import project_available
 from souk.plans.cleaning import latest_catalog_entry
 from souk.rules import CALENDAR_END, CALENDAR_START, DECIMAL_10_2_LIMIT, RAMADAN_PERIODS
 
@@ -50,6 +51,20 @@ def in_periods(d, periods: list[tuple[dt.date, dt.date]]):
     return cond
 
 
+def flag_periods(df: DataFrame, date_col: str, periods: DataFrame, out: str) -> DataFrame:
+    """Add `out` = 1 when date_col falls inside any inclusive [start, end] period of a
+    periods table (columns start, end), else 0.
+
+    Each period is expanded into its days and overlapping periods collapse to one day
+    row, so the flag is an equi-join on the date rather than a range join; the join
+    adds no rows.
+    """
+    days = (periods.select(F.explode(F.sequence(F.col("start"), F.col("end"))).alias("__pd"))
+            .distinct().withColumn("__pf", F.lit(1)))
+    joined = df.join(days, F.col(date_col) == F.col("__pd"), "left")
+    return joined.withColumn(out, F.coalesce(F.col("__pf"), F.lit(0)).cast("smallint")).drop("__pd", "__pf")
+
+
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
              ramadan: list[tuple[dt.date, dt.date]] = RAMADAN_PERIODS) -> DataFrame:
     """One row per day from start to end inclusive, with calendar attributes.
@@ -86,11 +101,17 @@ def dim_region(cities: DataFrame) -> DataFrame:
     return ordinal_key(typed, "id_region", ["line_no"]).select(*DIM_REGION_COLUMNS)
 
 
+CUSTOMER_ATTRIBUTES = ["id_client", "nom_complet", "nom", "prenom", "email", "email_valide", "sexe", "age", "ville",
+                       "region_admin", "zone_geo", "segment", "date_inscription", "canal_acquisition"]
+
+
 def dim_customer_rows(clean_customers: DataFrame, as_of: dt.date) -> DataFrame:
-    """Initial type-2 rows (no key yet): attributes, valid from as_of, current, version 1."""
-    return clean_customers.select(
-        "id_client", "nom_complet", "nom", "prenom", "email", "email_valide", "sexe", "age", "ville",
-        "region_admin", "zone_geo", "segment", "date_inscription", "canal_acquisition",
+    """Initial type-2 rows (no key yet): attributes, valid from as_of, current, version 1.
+
+    The acquisition channel is optional in the feed; when absent it is null."""
+    attrs = project_available(clean_customers, CUSTOMER_ATTRIBUTES, fill_missing={"canal_acquisition": "string"})
+    return attrs.select(
+        *CUSTOMER_ATTRIBUTES,
         F.lit(as_of).alias("date_debut_validite"),
         F.lit(None).cast("date").alias("date_fin_validite"),
         F.lit(True).alias("est_courant"),
@@ -107,10 +128,10 @@ def dim_customer(clean_customers: DataFrame, as_of: dt.date, start_key: int = 0)
 def dim_product_rows(clean_entries: DataFrame) -> DataFrame:
     """Latest catalogue values per product (no key yet); price still a double."""
     latest = latest_catalog_entry(clean_entries)
-    return latest.select(
-        "id_produit", F.col("nom").alias("nom_produit"), "categorie", "sous_categorie", "marque",
-        "fournisseur", "origine_pays", "prix_catalogue", "tranche_prix", "prix_manquant", "actif",
-        "date_creation", "feed_id")
+    return project_available(
+        latest, ["id_produit", "nom", "categorie", "sous_categorie", "marque", "fournisseur", "origine_pays",
+                 "prix_catalogue", "tranche_prix", "prix_manquant", "actif", "date_creation", "feed_id"],
+        renames={"nom": "nom_produit"})
 
 
 def to_money(c) -> "F.Column":

@@ -1,6 +1,6 @@
 """Business rules of the marketplace feeds: vocabularies, formats, bands and sentinels.
 
-Every value here is part of the cleaning contract; changing one changes results.
+Every value here is a cleaning rule; changing one changes results.
 """
 
 from __future__ import annotations

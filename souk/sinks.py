@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,14 +97,13 @@ class Warehouse:
         return reader.parquet(*v.paths)
 
     def _write_snapshot(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
-        """Write a new snapshot folder; the row count is observed during the write."""
+        """Write a new snapshot folder and count its rows (from the Parquet footers)."""
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
-        counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path, int(counter.get["rows"])
+        return path, self.spark.read.parquet(path).count()
 
     def replace(self, table: str, df: DataFrame, run_id: str | None = None,
                 partition_by: list[str] | None = None) -> TableVersion:

@@ -1,4 +1,4 @@
-"""Readers of the four landed feeds, with their required-column contracts.
+"""Readers of the four landed feeds, with their required columns.
 
 Each raw table keeps its text exactly as it arrived, except that a missing field
 (null) reads as the empty string, like a blank CSV field. The landing position
@@ -33,7 +33,7 @@ PRODUCT_FIELDS = [
 
 
 class MissingColumnsError(ValueError):
-    """A feed lacks columns that its contract requires."""
+    """A feed lacks columns that its readers require."""
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -34,3 +34,11 @@ def test_global_ordinal_follows_the_order(spark):
     expected = sorted(((r.v, r.k) for r in ranked), key=lambda t: (-t[0], t[1]))
     got = [(r.v, r.k) for r in sorted(ranked, key=lambda r: r.r)]
     assert got == expected and sorted(r.r for r in ranked) == list(range(1, 501))
+
+
+def test_project_available_skips_and_fills(spark):
+    from souk.operators.projection import project_available
+    df = spark.createDataFrame([(1, "a")], "x int, nom string")
+    out = project_available(df, ["nom", "absent", "x", "canal"], renames={"nom": "nom_produit"},
+                            fill_missing={"canal": "string"})
+    assert out.columns == ["nom_produit", "x", "canal"] and out.first().canal is None

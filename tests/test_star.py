@@ -33,3 +33,14 @@ def test_views_reconcile(spark, small_tables):
     from souk.jobs import marts
     rec = marts.view_reconciliation(spark, small_tables)
     assert rec.where(F.col("difference") != 0).count() == 0 and rec.count() > 0
+
+
+def test_flag_periods_from_a_table_matches_the_literal_list(spark):
+    from souk.rules import RAMADAN_PERIODS
+    periods = spark.createDataFrame(RAMADAN_PERIODS + [(dt.date(2024, 3, 20), dt.date(2024, 3, 25))],
+                                    "start date, end date")
+    cal = star.dim_date(spark)
+    flagged = star.flag_periods(cal.drop("est_ramadan"), "date_complete", periods, "flag")
+    assert flagged.count() == cal.count()
+    both = flagged.join(cal.select("id_temps", "est_ramadan"), "id_temps")
+    assert both.where(F.col("flag") != F.col("est_ramadan")).count() == 0
