@@ -19,10 +19,14 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def create_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the five typed tables (idempotent: a second call creates nothing)."""
+    """Create the five typed tables in a new warehouse and report them; creating them
+    again changes nothing."""
     wh = _warehouse(spark, "star-schema")
-    warehouse.create_star_schema(wh)
-    return warehouse.create_star_schema(wh)
+    first = warehouse.create_star_schema(wh)
+    again = warehouse.create_star_schema(wh)
+    if again.where("created").count():
+        raise RuntimeError("creating the star schema twice created tables twice")
+    return first
 
 
 def warehouse_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
