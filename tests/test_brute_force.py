@@ -146,3 +146,52 @@ def test_customer_history_replays_as_a_sequential_fold(spark, data_root, folder)
     got = [(r.id_client, r.version, r.ville, r.segment, r.date_debut_validite, r.date_fin_validite, r.est_courant)
            for r in history.scd2_customer_history(spark, small_tables).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_city_fuzzy_match(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    cities = sorted({r["nom_ville_standard"] for r in table(d, "ref_cities")})
+    got = {r.ville: (r.suggestion, r.distance) for r in estimates.city_fuzzy_match(spark, d).collect()}
+    for v, (sugg, dist) in got.items():
+        best = min((lev(v.lower(), c.lower()), c) for c in cities)
+        assert (sugg, dist) == ((best[1], best[0]) if best[0] <= 2 else (None, None)), v
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_versions_attached_to_facts_and_moves(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    hist = history.scd2_customer_history(spark, d).collect()
+    by_id = defaultdict(list)
+    for h in hist:
+        by_id[h.id_client].append(h)
+    got = {r.id_commande: (r.version, r.ville_client, r.segment)
+           for r in history.fact_with_customer_version(spark, d).collect()}
+    facts = star.fact_orders(spark, d).select("id_commande", "id_client", "id_temps").collect()
+    assert len(got) == len(facts)
+    for f in facts:
+        day = dt.date(f.id_temps // 10000, f.id_temps // 100 % 100, f.id_temps % 100)
+        match = [h for h in by_id.get(f.id_client, [])
+                 if h.date_debut_validite <= day and (h.date_fin_validite is None or day < h.date_fin_validite)]
+        assert len(match) <= 1
+        assert got[f.id_commande] == ((match[0].version, match[0].ville, match[0].segment) if match
+                                      else (None, None, None))
+    moves = defaultdict(set)
+    for cid, hs in by_id.items():
+        hs.sort(key=lambda h: h.version)
+        for prev, cur in zip(hs, hs[1:]):
+            if prev.region_admin != cur.region_admin:
+                moves[(cur.date_debut_validite.replace(day=1), prev.region_admin, cur.region_admin)].add(cid)
+    got_moves = {(r.mois, r.region_depart, r.region_arrivee): r.nb_clients
+                 for r in history.customer_region_moves(spark, d).collect()}
+    assert got_moves == {k: len(v) for k, v in moves.items()}
