@@ -19,8 +19,7 @@ def blank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, hit and out of every cleaning rule."""
     b = StarBuilder(spark, tables_dir)
-    return quality.rule_audit(b.orders_feed, b.customers_feed, b.clean_products, b.fact_build.staged,
-                              b.customer_ids, b.as_of)
+    return quality.rule_audit(b.orders_feed, b.customers_feed, b.clean_products, b.customer_ids, b.as_of)
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,25 +58,38 @@ def _rules_frame(counts: DataFrame, rules: list[Column]) -> DataFrame:
     return counts.select(F.explode(F.array(*rules)).alias("r")).select("r.*")
 
 
-def order_rule_counts(orders_feed: DataFrame) -> DataFrame:
-    """Order cleaning rules, in the order they run."""
+def order_rule_counts(orders_feed: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """Order cleaning rules in the order they run, then the fact rules.
+
+    One aggregation over the deduplicated, parsed rows counts every order rule and the
+    decimal overflow (which depends only on price and amount); the distinct orphan
+    customer ids come from the fact rows' distinct ids against the customer ids.
+    """
     raw_rows = orders_feed.select(F.count(F.lit(1))).scalar()
     flagged = cleaning.dedup_orders_first(cleaning.parse_orders(orders_feed))
     dated = F.col("date_commande_p").isNotNull()
     good_q = F.coalesce(F.col("quantite_p") > 0, F.lit(False))
     good_p = F.coalesce(F.col("prix_unitaire_p") > 0, F.lit(False))
+    clean = dated & good_q & good_p
+    amount = cleaning.line_amount(F.col("quantite_p"), F.col("prix_unitaire_p"))
+    fits = (F.abs(F.col("prix_unitaire_p")) < DECIMAL_10_2_LIMIT) & (F.abs(amount) < DECIMAL_10_2_LIMIT)
+    orphans = (flagged.where(clean & fits).select("id_client").distinct()
+               .join(customer_ids.select("id_client").distinct(), "id_client", "left_anti")
+               .select(F.count(F.lit(1))).scalar())
     counts = flagged.agg(
         F.count(F.lit(1)).alias("kept"),
         F.count_if(~dated).alias("undated"),
         F.count_if(dated & (F.col("id_livreur") == "")).alias("courier"),
         F.count_if(dated & ~good_q).alias("badq"),
         F.count_if(dated & good_q & ~good_p).alias("badp"),
-        F.count_if(dated & good_q & good_p & (F.col("statut_p") == UNKNOWN_STATUS)).alias("unmapped"),
-    ).withColumn("raw", raw_rows)
+        F.count_if(clean & (F.col("statut_p") == UNKNOWN_STATUS)).alias("unmapped"),
+        F.count_if(clean & ~fits).alias("overflow"),
+    ).withColumn("raw", raw_rows).withColumn("orphans", orphans)
     c = F.col
     dated_n = c("kept") - c("undated")
     q_n = dated_n - c("badq")
     p_n = q_n - c("badp")
+    fact_n = p_n - c("overflow")
     return _rules_frame(counts, [
         _rule("orders", "duplicate_id", c("raw"), c("raw") - c("kept"), c("kept")),
         _rule("orders", "undated", c("kept"), c("undated"), dated_n),
@@ -84,6 +97,8 @@ def order_rule_counts(orders_feed: DataFrame) -> DataFrame:
         _rule("orders", "bad_quantity", dated_n, c("badq"), q_n),
         _rule("orders", "bad_price", q_n, c("badp"), p_n),
         _rule("orders", "status_unmapped", p_n, c("unmapped"), p_n),
+        _rule("fact", "amount_overflow", p_n, c("overflow"), fact_n),
+        _rule("fact", "orphan_customer", fact_n, c("orphans"), fact_n),
     ])
 
 
@@ -118,28 +133,11 @@ def product_rule_counts(clean_products: DataFrame) -> DataFrame:
     ])
 
 
-def fact_rule_counts(staged_fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Fact rules: amounts that overflow decimal(10,2); distinct orphan customer ids."""
-    ok = (F.abs(F.col("prix_unitaire")) < DECIMAL_10_2_LIMIT) & (F.abs(F.col("montant_ligne")) < DECIMAL_10_2_LIMIT)
-    kept = staged_fact.where(ok)
-    orphans = (kept.select("id_client").distinct()
-               .join(dim_customer.select("id_client").distinct(), "id_client", "left_anti")
-               .select(F.count(F.lit(1))).scalar())
-    counts = staged_fact.agg(F.count(F.lit(1)).alias("n"), F.count_if(~ok).alias("overflow")) \
-        .withColumn("orphans", orphans)
-    c = F.col
-    out = c("n") - c("overflow")
-    return _rules_frame(counts, [
-        _rule("fact", "amount_overflow", c("n"), c("overflow"), out),
-        _rule("fact", "orphan_customer", out, c("orphans"), out),
-    ])
-
-
 def rule_audit(orders_feed: DataFrame, customers_feed: DataFrame, clean_products: DataFrame,
-               staged_fact: DataFrame, dim_customer: DataFrame, as_of: dt.date) -> DataFrame:
+               customer_ids: DataFrame, as_of: dt.date) -> DataFrame:
     """Rows in, rows hit and rows out of every cleaning rule, measured where it runs."""
-    return _union([order_rule_counts(orders_feed), customer_rule_counts(customers_feed, as_of),
-                   product_rule_counts(clean_products), fact_rule_counts(staged_fact, dim_customer)])
+    return _union([order_rule_counts(orders_feed, customer_ids), customer_rule_counts(customers_feed, as_of),
+                   product_rule_counts(clean_products)])
 
 
 # ---------------------------------------------------------------- constraint violations
