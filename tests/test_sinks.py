@@ -80,3 +80,14 @@ def test_fact_layout_prunes_years(spark, small_tables):
     laid.createOrReplaceTempView("laid_fact")
     plan = spark.sql("EXPLAIN SELECT * FROM laid_fact WHERE annee = 2024").first()[0]
     assert "PartitionFilters: [isnotnull(annee" in plan
+
+
+def test_a_failing_view_does_not_stop_the_others(spark, small_tables):
+    wh = Warehouse(spark, fresh_root())
+    batches = StarBuilder(spark, small_tables).star_tables()
+    warehouse.load_replace(wh, {k: v for k, v in batches.items() if k != "dim_produit"})
+    wh.replace("mv_perf_categorie", spark.createDataFrame([(1,), (2,)], "x int"))
+    out = {r.view_name: (r.status, r.row_count) for r in warehouse.refresh_views(wh).collect()}
+    assert out["mv_perf_categorie"] == ("failed", 2)
+    assert out["mv_ventes_region"][0] == "ok" and out["mv_perf_mensuelle"][0] == "ok"
+    assert wh.read("mv_perf_categorie").count() == 2
