@@ -1,10 +1,15 @@
 """Surrogate and ordinal keys that stay distributed.
 
 A global row_number would run in one task. Instead rows are hashed into a fixed
-number of buckets, numbered within each bucket in a total order of their content,
-and shifted by the cumulative size of the earlier buckets (a table of at most
-`buckets` rows). Keys are dense (start+1 .. start+N) and independent of how the
-input happens to be partitioned.
+number of buckets and numbered within each bucket in a total order of their content.
+
+- assign_unique_keys interleaves the buckets above the start value: unique,
+  reproducible keys in one shuffle (used for the star tables).
+- assign_dense_keys also counts the bucket sizes (a table of at most `buckets` rows)
+  and shifts each bucket by the sizes of the earlier ones: exactly start+1 .. start+N.
+
+Both are independent of how the input happens to be partitioned, because the bucket
+count is fixed and rows equal in every ordering column are interchangeable.
 """
 
 from __future__ import annotations
