@@ -1,10 +1,12 @@
-"""Connected components of an id graph given as (id, group key) memberships.
+"""Connected components of links between ids, by star contraction.
 
-Ids sharing a group key are linked. Rather than emitting every pair of ids in a
-group, labels propagate through the bipartite id-key graph: each key takes the
-smallest label of its ids, each id the smallest label of its keys, until nothing
-changes. Every round is two aggregations and two joins on the membership table;
-the labels are checkpointed each round to keep the lineage short.
+Each round lets every node hand its larger neighbours to its smallest one and then
+folds the remaining smaller neighbours together (the large-star and small-star steps),
+until every component is one star around its smallest id. Distances shrink by a
+constant factor per round, so a chain of n ids takes about log n rounds, and the loop
+ends when a round changes nothing; there is no limit on rounds. A round is a few
+aggregations and joins whose size follows the number of links; the links are
+checkpointed each round, so the lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -15,23 +17,48 @@ from pyspark.sql import functions as F
 from souk.session import checkpoint_root
 
 
-def connected_components(ids: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component) for every id of `ids` (column id); the component is the smallest
-    id of its connected group. `memberships` has columns id and key."""
-    checkpoint_root(ids.sparkSession)
-    edges = memberships.select("id", "key").distinct().checkpoint(eager=True)
-    labels = ids.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = edges.join(key_label, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        updated = (labels.join(via_keys, "id", "left")
-                   .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                           (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
+def _downward(links: DataFrame) -> DataFrame:
+    """Distinct links as (u, v) with u > v."""
+    return links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.join(smallest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+    return _downward(large.join(lowest, "u").select(
+        F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v"))))
+        .alias("e")).select("e.*"))
+
+
+def _state(links: DataFrame) -> tuple:
+    mixed = F.xxhash64("u", "v")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(mixed), F.bit_xor(F.xxhash64(mixed))).first())
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(id, component) for every id that a link joins to another; component is the
+    smallest id reachable. Ids without a link to another id are left out."""
+    checkpoint_root(links.sparkSession)
+    current = _downward(links.select(F.col(a).alias("u"), F.col(b).alias("v"))).checkpoint(eager=True)
+    state = _state(current)
+    while state[0]:
+        current = _contract(current).checkpoint(eager=True)
+        before, state = state, _state(current)
+        if state == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+    members = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
+    hubs = current.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+    return members.unionByName(hubs)
+
+
+def connected_components(ids: DataFrame, memberships: DataFrame) -> DataFrame:
+    """(id, component) for every id of `ids` (column id); the component is the smallest
+    id of its connected group. `memberships` has columns id and key; ids sharing a key
+    are linked, through the key's smallest id rather than pair by pair."""
+    hubs = memberships.groupBy("key").agg(F.min("id").alias("hub"))
+    links = memberships.join(hubs, "key").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    found = linked_components(links)
+    return (ids.select("id").distinct().join(found, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

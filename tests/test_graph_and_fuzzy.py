@@ -56,3 +56,11 @@ def test_nearest_matches_brute_force(spark):
     for v in values:
         best = min((levenshtein(v.lower(), r.lower()), r) for r in refs)
         assert out[v] == ((best[1], best[0]) if best[0] <= 2 else (None, None)), v
+
+
+def test_long_chain_of_links_resolves(spark):
+    ids = [f"id{i:04d}" for i in range(400)]
+    memberships = [(ids[i + d], f"k{i}") for i in range(399) for d in (0, 1)]
+    got = connected_components(spark.createDataFrame([(i,) for i in ids], "id string"),
+                               spark.createDataFrame(memberships, "id string, key string")).collect()
+    assert len(got) == 400 and {r.component for r in got} == {"id0000"}
