@@ -10,7 +10,9 @@ carries them, so Spark's committers keep out half-written files of lost executor
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -24,7 +26,7 @@ from souk.llm.staging import staged
 from souk.operators.joins import broadcast_bounded
 
 BLOCK_IDS = 1 << 19
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 
 
 class PieceIds(dict):
@@ -32,6 +34,7 @@ class PieceIds(dict):
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on every core
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
@@ -47,13 +50,23 @@ class PieceIds(dict):
         for pieces in cuts:
             if pieces:
                 pieces[0] = "\n" + pieces[0]
-        if len(self) > CACHED_PIECES:
-            self.clear()
         new = list(set().union(*filter(None, cuts)).difference(self))
-        self.update(zip(new, self.whole([p if p[0] == "\n" else " " + p for p in new])))
+        for at in range(0, len(new), 2048):  # results of the library take far more memory than the ids
+            some = new[at:at + 2048]
+            self.update(zip(some, self.whole([p if p[0] == "\n" else " " + p for p in some])))
         feed = np.dtype(self.kind).itemsize
         rest = iter(self.whole([t or "" for t, pieces in zip(texts, cuts) if pieces is None]))
-        return [next(rest) if pieces is None else b"".join(map(self.__getitem__, pieces))[feed:] for pieces in cuts]
+        out = [next(rest) if pieces is None else b"".join(map(self.__getitem__, pieces))[feed:] for pieces in cuts]
+        if len(self) > CACHED_PIECES:  # full: what came first is frequent and stays
+            for piece in new:
+                del self[piece]
+        return out
+
+
+@cache
+def piece_ids(model: str) -> PieceIds:
+    """One cache for each worker process, which keeps it from task to task."""
+    return PieceIds(model)
 
 
 def _tokenized(docs: DataFrame, model: str, end_id: int) -> tuple[DataFrame, str]:
@@ -64,7 +77,7 @@ def _tokenized(docs: DataFrame, model: str, end_id: int) -> tuple[DataFrame, str
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task has one range of documents in order, so it can count the ids before each."""
-        known, start = PieceIds(shared.value), 0
+        known, start = piece_ids(shared.value), 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
