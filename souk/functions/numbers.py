@@ -48,8 +48,9 @@ def rate_pct(returns: Column, rows: Column) -> Column:
 
 
 def round_half_up(c: Column, scale: int, precision: int) -> Column:
-    """Round a decimal expression half up (away from zero) to a decimal(precision, scale)."""
-    return F.round(c, scale).cast(f"decimal({precision},{scale})")
+    """Round a decimal expression half up (away from zero) to a decimal(precision, scale);
+    null where the result has more digits than that."""
+    return F.round(c, scale).try_cast(f"decimal({precision},{scale})")
 
 
 def money_sum(c: Column | str) -> Column:

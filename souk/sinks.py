@@ -17,6 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +26,17 @@ MANIFEST_SCHEMA = ("table_name string, seq long, paths array<string>, row_count
                    "committed_at timestamp")
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at path, or None if there is none. Any other failure is raised: a
+    storage error must not pass for an empty table."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class TableVersion:
     table_name: str
@@ -45,10 +57,7 @@ class Warehouse:
 
     # ---------------------------------------------------------------- manifest
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:
-            return None
+        return read_if_exists(self.spark, self.manifest_path, MANIFEST_SCHEMA)
 
     def refresh(self) -> None:
         """Re-read the manifest (one small job); needed only when another writer commits."""

@@ -9,6 +9,8 @@ position within the split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,27 @@ from souk.sources.feeds import CITY_COLUMNS, CUSTOMER_TEXT_COLUMNS, ORDER_TEXT_C
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's index within its split in the low bits
 
 
-def read_csv_feed(spark: SparkSession, path: str, required: list[str], time_column: str) -> DataFrame:
-    """Headered CSV, every column text, blanks kept as "", with its landing position."""
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under path, grouped by their first line."""
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("at"))
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    return [sorted(r.files) for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()]
+
+
+def read_csv_feed(spark: SparkSession, path: str, required: list[str], time_column: str, multi_line: bool = False) -> DataFrame:
+    """Headered CSV, every column text, blanks kept as "", with its landing position.
+
+    Files may have their columns in different orders. With multi_line, quoted values may
+    contain line breaks; each file is then read by one task.
+    """
+    parts = [_read_alike(spark, files, required, time_column, multi_line) for files in _files_by_header(spark, path) or [[path]]]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_alike(spark: SparkSession, path: list[str], required: list[str], time_column: str, multi_line: bool) -> DataFrame:
     raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("multiLine", multi_line).csv(path))
     require_columns(raw, required, path)
     text_cols = [c for c in raw.columns]
     within_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))

@@ -6,3 +6,7 @@ and each write replaces exactly that batch's partition, so a replay never duplic
 rows; state read by a batch (files already processed, order numbers already seen) is
 read from the partitions of earlier batches only.
 """
+
+# Landing files keep the time stamps of where they come from. Spark skips files much older
+# than the newest one it has seen, so the age it allows is set beyond any backfill.
+ANY_AGE = "36500d"

@@ -13,6 +13,7 @@ from souk.plans import history
 from souk.session import checkpoint_root
 from souk.sinks import Warehouse
 from souk.sources.feeds import catalog_quarantine
+from souk.streaming import ANY_AGE
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +76,7 @@ class CustomerChangeStream:
         checkpoint_root(self.spark)
         self.ensure_started()
         source = (self.spark.readStream.schema(CUSTOMER_UPDATE_SCHEMA)
-                  .option("maxFilesPerTrigger", self.max_files).parquet(self.landing_dir))
+                  .option("maxFilesPerTrigger", self.max_files).option("maxFileAge", ANY_AGE).parquet(self.landing_dir))
         return (source.writeStream.foreachBatch(self.process_batch)
                 .option("checkpointLocation", checkpoint or f"{self.wh.root}/_checkpoint_customers")
                 .trigger(availableNow=True).start())
@@ -103,7 +104,7 @@ class CatalogUpsertStream:
     def start(self, checkpoint: str | None = None) -> StreamingQuery:
         checkpoint_root(self.spark)
         source = (self.spark.readStream.schema(CATALOG_SCHEMA)
-                  .option("maxFilesPerTrigger", self.max_files).parquet(self.landing_dir))
+                  .option("maxFilesPerTrigger", self.max_files).option("maxFileAge", ANY_AGE).parquet(self.landing_dir))
         return (source.writeStream.foreachBatch(self.process_batch)
                 .option("checkpointLocation", checkpoint or f"{self.wh.root}/_checkpoint_catalog")
                 .trigger(availableNow=True).start())

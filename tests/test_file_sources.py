@@ -4,7 +4,7 @@ import tempfile
 
 from souk.plans import cleaning
 from souk.sources.feeds import scan_orders_feed
-from souk.sources.files import read_catalog_json, read_cities_csv, read_orders_csv
+from souk.sources.files import read_catalog_json, read_cities_csv, read_orders_csv, read_csv_feed
 
 HEADER = ("id_commande,id_client,id_produit,date_commande,date_livraison,quantite,prix_unitaire,statut,"
           "ville_livraison,mode_paiement,id_livreur")
@@ -49,3 +49,10 @@ def test_catalog_json_round_trip(spark):
     assert got["catalogue_2.json"] is None
     entries = got["catalogue_1.json"]
     assert [(e.id_produit, e.prix_catalogue, e.actif) for e in entries] == [("P1", "12.5", "true"), ("P2", None, "oui")]
+
+
+def test_csv_columns_are_bound_by_name_and_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n1,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("y,x\nb,2\n")
+    got = read_csv_feed(spark, str(tmp_path), ["x", "y"], "seen_at", multi_line=True)
+    assert {(r.x, r.y) for r in got.collect()} == {("1", "two\nlines"), ("2", "b")}

@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from souk.plans import warehouse
@@ -91,3 +93,10 @@ def test_a_failing_view_does_not_stop_the_others(spark, small_tables):
     assert out["mv_perf_categorie"] == ("failed", 2)
     assert out["mv_ventes_region"][0] == "ok" and out["mv_perf_mensuelle"][0] == "ok"
     assert wh.read("mv_perf_categorie").count() == 2
+
+
+def test_unreadable_manifest_is_an_error(spark, tmp_path):
+    (tmp_path / "_manifest").mkdir()
+    (tmp_path / "_manifest" / "part-0.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception):
+        Warehouse(spark, str(tmp_path)).versions()
