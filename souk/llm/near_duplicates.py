@@ -150,10 +150,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reps = staged(signed.join(classes.withColumnRenamed("same", "of"), (F.col("same") == F.col("of")) & (F.col("doc_id") == F.col("rep")))
                   .select("doc_id", "n_shingles", *_screen(), index_keys().alias("keys")), "representatives")
     posts = reps.select(F.explode("keys").alias("key"), "doc_id")
-    # The same few texts become hubs of many keys, as the order of texts is one for all keys.
-    ranked = F.struct(F.xxhash64("doc_id").alias("r"), F.col("doc_id").alias("hub"))
-    shared = posts.groupBy("key").agg(F.min(ranked).alias("h"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "h.hub")
+    shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = staged(posts.join(shared, "key"), "index")
+    # A text that meets many others is central to its group: it links more of them than a random one.
+    central = met.groupBy("doc_id").agg(F.sum("n").alias("meets"))
+    hubs = met.join(central, "doc_id").groupBy("key").agg(F.max(F.struct("meets", "doc_id")).alias("h")).select("key", "h.doc_id")
+    met = staged(met.drop("n").join(hubs.withColumnRenamed("doc_id", "hub"), "key"), "hubs")
     sides = reps.drop("keys")
 
     pairs = met.where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).groupBy("a", "b").count()
