@@ -26,7 +26,7 @@ from souk.llm.staging import staged
 from souk.operators.joins import broadcast_bounded
 
 BLOCK_IDS = 1 << 19
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 
 
 class PieceIds(dict):
