@@ -6,8 +6,10 @@ CHUNKS * (ERRORS + 1) slots, some chunk differs in at most ERRORS slots (pigeonh
 each text is indexed under every chunk with every choice of ERRORS slots left out. Texts
 that meet under no key are further apart than that.
 
-Pairs that meet are screened by size and signature and confirmed on their full shingle
-sets. A group of copies is never expanded into all pairs: texts with equal sets stand as
+Pairs that meet are screened by size, signature and parity, and confirmed on their full
+shingle sets. The parity of a set tells for each of PARITY_BITS bins whether it holds an odd
+number of the set's shingles. Two parities never differ in more bits than the sets in
+shingles, so this screen loses no link. A group of copies is never expanded into all pairs: texts with equal sets stand as
 one, then each text is compared with a hub of its keys, and after joining what that
 links, only texts that still lie in different components are compared one by one.
 """
@@ -32,6 +34,7 @@ SLOTS = CHUNKS * CHUNK_SLOTS
 KEY_BITS = 16        # of each MinHash value, in index keys
 SCREEN_BITS = 4      # of each MinHash value, in the signature comparison
 LANES = 4            # longs that hold the screening signature
+PARITY_BITS = 1024   # tells apart texts of up to some 2,000 words; the signature also longer ones
 PERCENT = 75         # least Jaccard similarity of a link
 # A slot agrees with the similarity's chance. At 75 % a pair of 60 slots has 14 different
 # ones on average; more than 30 happens less than once in a million pairs.
@@ -55,8 +58,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
+def _lists(values: np.ndarray, rows: int) -> pa.ListArray:
+    """The values cut into `rows` lists of equal length."""
+    return pa.ListArray.from_arrays(pa.array(np.linspace(0, len(values), rows + 1, dtype=np.int32)), pa.array(values))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, same (a 128-bit hash of the shingle set) and slots (array<int>)."""
+    """doc_id, n_shingles, same (a 128-bit hash of the shingle set), slots (array<int>)
+    and parity (array<long>)."""
     rng = np.random.Generator(np.random.PCG64(5))
     factors, shifts = rng.integers(0, 1 << 32, (2, SLOTS), np.uint32)
     factors |= np.uint32(1)
@@ -69,18 +78,22 @@ def signatures(docs: DataFrame) -> DataFrame:
                 sizes = np.array([len(s) for s in sets])
                 full = sizes > 0
                 slots = np.zeros((len(sets), SLOTS), np.uint32)
+                odd = np.zeros(len(sets) * PARITY_BITS, np.int64)
                 if full.any():
-                    hashes = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
+                    joined = np.concatenate(sets)
+                    bins = (joined % np.uint64(PARITY_BITS)).astype(np.int64) + np.repeat(np.arange(len(sets)) * PARITY_BITS, sizes)
+                    odd = np.bincount(bins, minlength=len(odd)) & 1
+                    hashes = (joined >> np.uint64(32)).astype(np.uint32)
                     starts = (np.cumsum(sizes) - sizes)[full]
                     for k in range(SLOTS):
                         slots[full, k] = np.minimum.reduceat(hashes * factors[k] + shifts[k], starts)
                     slots = (slots * np.uint32(0x9E3779B1)) >> np.uint32(32 - KEY_BITS)
-                ends = pa.array(range(0, slots.size + 1, SLOTS), pa.int32())
+                parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), pa.array(sizes, pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                     pa.ListArray.from_arrays(ends, pa.array(slots.reshape(-1).astype(np.int32)))],
-                    names=["doc_id", "n_shingles", "same", "slots"])
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, same binary, slots array<int>")
+                     _lists(slots.reshape(-1).astype(np.int32), len(sets)), _lists(parity, len(sets))],
+                    names=["doc_id", "n_shingles", "same", "slots", "parity"])
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, same binary, slots array<int>, parity array<long>")
 
 
 def index_keys(slots: str = "slots") -> Column:
@@ -106,7 +119,7 @@ def _screen(slots: str = "slots") -> list[Column]:
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Neither the sizes nor the signatures rule a link out."""
+    """Neither the sizes nor the signatures nor the parities rule a link out."""
     ones = sum(1 << (SCREEN_BITS * i) for i in range(SLOTS // LANES))
     different = F.lit(0)
     for lane in range(LANES):
@@ -115,7 +128,12 @@ def _may_link(a: str, b: str) -> Column:
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         different = different + F.bit_count(x.bitwiseAND(F.lit(ones)))
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (different <= MOST_DIFFERENT)
+    odd = F.lit(0)
+    for i in range(PARITY_BITS // 64):
+        odd = odd + F.bit_count(F.get(f"{a}.parity", F.lit(i)).bitwiseXOR(F.get(f"{b}.parity", F.lit(i))))
+    # At a similarity of p % sets of n and m shingles differ in (n + m) * (100 - p) / (100 + p) of them.
+    return ((F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (different <= MOST_DIFFERENT)
+            & (odd * (100 + PERCENT) <= (n + m) * (100 - PERCENT)))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -148,7 +166,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("same")
                .agg(F.min("doc_id").alias("rep")))
     reps = staged(signed.join(classes.withColumnRenamed("same", "of"), (F.col("same") == F.col("of")) & (F.col("doc_id") == F.col("rep")))
-                  .select("doc_id", "n_shingles", *_screen(), index_keys().alias("keys")), "representatives")
+                  .select("doc_id", "n_shingles", *_screen(), "parity", index_keys().alias("keys")), "representatives")
     posts = reps.select(F.explode("keys").alias("key"), "doc_id")
     shared = posts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = staged(posts.join(shared, "key"), "index")
@@ -181,6 +199,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     classed = classes.join(component, "rep", "left").select(F.col("same").alias("of"), F.coalesce("component", "rep").alias("component"))
     alone = F.col("n_shingles") == 0
-    return (signed.drop("slots").join(classed, F.col("same") == F.col("of"), "left")
+    return (signed.drop("slots", "parity").join(classed, F.col("same") == F.col("of"), "left")
             .withColumn("component_id", F.when(alone | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))

@@ -1,5 +1,7 @@
 """Empty tables, nulls, ties and clashing column names in small made-up rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from souk.llm import chat, decontamination, fingerprints, language, mixing, near_duplicates, quality, sharding, token_counts, token_files
@@ -51,3 +53,18 @@ def test_fingerprints_locate_edits():
     a, b = fingerprints.fingerprint(text), fingerprints.fingerprint(edited)
     assert a != b and fingerprints.likeness(a, b) > 0.95 and fingerprints.edited_range(a, b) == (50, 1, 1)
     assert fingerprints.likeness(fingerprints.fingerprint(None), fingerprints.fingerprint("")) == 1.0
+
+
+def test_a_group_around_the_limit_of_similarity(spark):
+    """Versions of one text, many of them just over or just under the least similarity."""
+    made = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(made.choice("abcdefgh") * 3 if made.random() < share else w for w in base) for share in [0.02, 0.03, 0.05] * 40]
+    sets = [set(near_duplicates.shingle_set(t).tolist()) for t in texts]
+    smallest = list(range(len(texts)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 75 * len(a | b)]
+    for _ in texts:
+        for i, j in links:
+            smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs(spark, *texts)).collect()}
+    assert found == dict(enumerate(smallest)) and 1 < len(set(smallest)) < len(texts)
