@@ -189,10 +189,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .withColumn("c", F.coalesce("component", "doc_id")).drop("component")
               .join(label, F.col("hub") == F.col("member"), "left")
               .select("key", "doc_id", "c", (F.col("c") == F.coalesce("component", "hub")).alias("home")))
-    away = staged(placed.where(~F.col("home")).join(sides, "doc_id"), "unjoined")
-    around = placed.join(away.select("key").distinct(), "key", "left_semi").join(sides, "doc_id")
+    away = staged(placed.where(~F.col("home")).join(reps, "doc_id"), "unjoined")
+    around = placed.join(away.select("key").distinct(), "key", "left_semi").join(reps, "doc_id")
+    first_met = F.get(F.array_intersect("x.keys", "y.keys"), F.lit(0))  # a pair is made under one of its common keys
     rest = (away.alias("x").join(around.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.c") != F.col("y.c"))
-                                 & (F.col("y.home") | (F.col("x.doc_id") < F.col("y.doc_id"))) & _may_link("x", "y"))
+                                 & (F.col("y.home") | (F.col("x.doc_id") < F.col("y.doc_id"))) & _may_link("x", "y")
+                                 & (F.col("x.key") == first_met))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     more = staged(confirmed(staged(rest, "pairs"), texts), "links")
     component = linked_components(links.unionByName(more)).withColumnRenamed("id", "rep")
