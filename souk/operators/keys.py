@@ -4,7 +4,8 @@ A global row_number would run in one task. Instead rows are hashed into a fixed
 number of buckets and numbered within each bucket in a total order of their content.
 
 - assign_unique_keys interleaves the buckets above the start value: unique,
-  reproducible keys in one shuffle (used for the star tables).
+  reproducible keys in one shuffle (used for the star tables). It gathers nothing per
+  bucket, so there are enough of them to hold about a million rows each of a trillion.
 - assign_dense_keys also counts the bucket sizes (a table of at most `buckets` rows)
   and shifts each bucket by the sizes of the earlier ones: exactly start+1 .. start+N.
 
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from souk.operators.joins import broadcast_bounded
 
-DEFAULT_KEY_BUCKETS = 1024
+DENSE_KEY_BUCKETS = 1 << 14   # one row each in the table of offsets
+UNIQUE_KEY_BUCKETS = 1 << 20
 
 
 def assign_dense_keys(df: DataFrame, key: str, start: int | Column = 0,
-                      order_cols: list[str] | None = None, buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
+                      order_cols: list[str] | None = None, buckets: int = DENSE_KEY_BUCKETS) -> DataFrame:
     """Add `key` = start+1 .. start+N, one per row, as identity columns do across appends.
 
     order_cols (default: every column) orders rows within a bucket; rows equal in all
@@ -44,7 +46,7 @@ def assign_dense_keys(df: DataFrame, key: str, start: int | Column = 0,
 
 
 def assign_unique_keys(df: DataFrame, key: str, start: int | Column = 0,
-                       order_cols: list[str] | None = None, buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
+                       order_cols: list[str] | None = None, buckets: int = UNIQUE_KEY_BUCKETS) -> DataFrame:
     """Add `key`: unique positive integers above `start`, in one pass.
 
     Rows are numbered within their hash bucket (one shuffle); the key interleaves the

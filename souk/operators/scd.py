@@ -45,11 +45,18 @@ def apply_type2(history: DataFrame, changes: DataFrame, tracked: list[str]) -> D
 
     Changes for keys absent from the history are ignored. Re-applying the same changes
     gives the same history.
+
+    Of a stored version only the values that differ from the version before count as
+    given, so a late change also reaches the later versions that had left its attribute
+    alone. A history doesn't tell a value that was given again from one left alone; where
+    that matters, apply all changes to the initial history.
     """
     known = history.select("id_client").distinct()
     per_day = last_change_per_day(changes.join(known, "id_client", "left_semi"), tracked) \
         .select("id_client", F.col("effective_date").alias("d"), *tracked, F.lit(1).alias("src"))
-    versions = history.select("id_client", F.col("date_debut_validite").alias("d"), *tracked, F.lit(0).alias("src"))
+    in_time = Window.partitionBy("id_client").orderBy("date_debut_validite")
+    given = [F.when(~F.lag(c).over(in_time).eqNullSafe(F.col(c)), F.col(c)).alias(c) for c in tracked]
+    versions = history.select("id_client", F.col("date_debut_validite").alias("d"), *given, F.lit(0).alias("src"))
     events = versions.unionByName(per_day)
     upto = Window.partitionBy("id_client").orderBy("d", "src").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state = events.select("id_client", "d", "src",

@@ -15,6 +15,7 @@ from souk.functions.numbers import half_up_pct, money_sum, rate_pct, round_half_
 from souk.operators.joins import broadcast_bounded
 from souk.operators.ranking import global_ordinal
 from souk.rules import UNKNOWN_REGION
+from souk.session import checkpoint_root
 
 
 def _cal(dim_date: DataFrame, calendar_rows: int, *cols: str) -> DataFrame:
@@ -160,6 +161,8 @@ def rfm_scores(summary: DataFrame, as_of: dt.date) -> DataFrame:
     """
     base = summary.select("id_client", F.datediff(F.lit(as_of), "last_order").cast("int").alias("recence_jours"),
                           F.col("nb_commandes").alias("frequency"), F.col("chiffre_affaires").alias("monetary"))
+    checkpoint_root(base.sparkSession)
+    base = base.checkpoint()  # the count and all three rankings read it
     n = base.select(F.count(F.lit(1))).scalar()
     scored = base
     for score, order in (("r_score", [F.col("recence_jours").desc(), F.col("id_client").asc()]),

@@ -1,6 +1,8 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from souk.operators.keys import assign_dense_keys, assign_unique_keys
+from souk.operators.keys import UNIQUE_KEY_BUCKETS, assign_dense_keys, assign_unique_keys
 from souk.operators.ranking import global_ordinal
 
 
@@ -28,6 +30,13 @@ def test_unique_keys_are_unique_and_above_start(spark):
     assert len(keys) == len(set(keys)) == 500 and min(keys) > 1000
 
 
+def test_unique_keys_are_reproducible_and_spread_over_many_buckets(spark):
+    df = _rows(spark, 20000)
+    a, b = ({r.k: r.sk for r in assign_unique_keys(df.repartition(n), "sk", 7).collect()} for n in (1, 7))
+    fullest = max(Counter((k - 8) % UNIQUE_KEY_BUCKETS for k in a.values()).values())
+    assert a == b and len(set(a.values())) == 20000 and fullest <= 6
+
+
 def test_global_ordinal_follows_the_order(spark):
     df = _rows(spark).repartition(5)
     ranked = global_ordinal(df, [F.col("v").desc(), F.col("k").asc()], "r").collect()

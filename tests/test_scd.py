@@ -62,6 +62,15 @@ def test_reapplying_the_same_changes_changes_nothing(spark):
     assert rows_of(once) == rows_of(twice)
 
 
+def test_a_late_change_to_a_stored_history_equals_all_changes_at_once(spark):
+    moved = [("c1", D(2023, 5, 1), dt.datetime(2023, 5, 2), "Tanger", None)]
+    late = [("c1", D(2023, 3, 1), dt.datetime(2023, 9, 1), None, "VIP")]
+    stored = scd.apply_type2(history(spark), changes(spark, moved), ["ville", "segment"])
+    stepwise = scd.apply_type2(stored, changes(spark, late), ["ville", "segment"])
+    assert rows_of(stepwise) == rows_of(scd.apply_type2(history(spark), changes(spark, moved + late), ["ville", "segment"]))
+    assert [r.segment for r in stepwise.where("id_client = 'c1'").orderBy("version").collect()] == ["Standard", "VIP", "VIP"]
+
+
 def test_as_of_and_attach_version(spark):
     ch = changes(spark, [("c1", D(2023, 5, 1), dt.datetime(2023, 5, 2), "Tanger", None)])
     h = scd.apply_type2(history(spark), ch, ["ville", "segment"])
