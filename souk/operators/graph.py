@@ -4,7 +4,7 @@ Each round lets every node hand its larger neighbours to its smallest one and th
 folds the remaining smaller neighbours together (the large-star and small-star steps),
 until every component is one star around its smallest id. Distances shrink by a
 constant factor per round, so a chain of n ids takes about log n rounds, and the loop
-ends when a round changes nothing; there is no limit on rounds. A round is a few
+ends when only stars are left; there is no limit on rounds. A round is a few
 aggregations and joins whose size follows the number of links; the links are
 checkpointed each round, so the lineage stays short and a lost executor costs one round.
 """
@@ -32,9 +32,12 @@ def _contract(links: DataFrame) -> DataFrame:
         .alias("e")).select("e.*"))
 
 
-def _state(links: DataFrame) -> tuple:
-    mixed = F.xxhash64("u", "v")
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(mixed), F.bit_xor(F.xxhash64(mixed))).first())
+def _is_settled(links: DataFrame) -> bool:
+    """Every id has one smaller neighbour at most, and none has both smaller and larger ones."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("u").alias("id"), F.lit(1).alias("below")),
+                                          F.struct(F.col("v").alias("id"), F.lit(0).alias("below")))).alias("e")).select("e.*")
+    mixed = ends.groupBy("id").agg(F.sum("below").alias("below"), F.min("below").alias("least"))
+    return mixed.where("below > 1 or (below = 1 and least = 0)").isEmpty()
 
 
 def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -42,12 +45,8 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
     smallest id reachable. Ids without a link to another id are left out."""
     checkpoint_root(links.sparkSession)
     current = _downward(links.select(F.col(a).alias("u"), F.col(b).alias("v"))).checkpoint(eager=True)
-    state = _state(current)
-    while state[0]:
+    while not _is_settled(current):
         current = _contract(current).checkpoint(eager=True)
-        before, state = state, _state(current)
-        if state == before:
-            break
     members = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
     hubs = current.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return members.unionByName(hubs)
