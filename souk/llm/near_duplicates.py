@@ -197,7 +197,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                  & (F.col("x.key") == first_met))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     more = staged(confirmed(staged(rest, "pairs"), texts), "links")
-    component = linked_components(links.unionByName(more)).withColumnRenamed("id", "rep")
+    found = first.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    component = linked_components(found.unionByName(more)).withColumnRenamed("id", "rep")
 
     classed = classes.join(component, "rep", "left").select(F.col("same").alias("of"), F.coalesce("component", "rep").alias("component"))
     alone = F.col("n_shingles") == 0
