@@ -3,7 +3,8 @@
 Each source is cut into blocks of documents by hash, so any run of its blocks is a random
 sample. A source's target decides its block quota: whole passes over the source, then a
 run of further blocks, then single documents of one last block that fill the rest of the
-target almost exactly.
+target almost exactly. Documents too large for that are chosen singly before the others
+of the last pass, which then fill what is left.
 
 The quotas are dealt out to equal output shards by a tree: a node holds a vector of
 blocks per source and a range of shards, and draws from a multivariate hypergeometric
@@ -11,7 +12,7 @@ distribution how many blocks of each source go to its left half. That is the dis
 of a full shuffle of all blocks, from a few numbers per source. Shards then draw disjoint
 runs of each source's permuted blocks and order their documents by hash.
 
-Per source, one row reaches the Spark driver; sources are the entries of a weight list,
+Per source, a few rows of bounded length reach the Spark driver; sources are the entries of a weight list,
 so their number doesn't follow the data.
 """
 
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.staging import staged
-from souk.llm.words import word_count
+from souk.llm.words import computed_once, word_count
 from souk.operators.joins import broadcast_bounded
 
 BLOCK_DOCUMENTS = 128
 MOST_BLOCKS = 1 << 20
+LARGE_PART = 500    # a document over 1/500 of the last pass is large
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,33 @@ def splitting_tree(quotas: list[int], shards: int, seed: int) -> list[list[int]]
     return out
 
 
+def choose_large(large: list[tuple[int, int]], share: float, rest: int, small: int, chance: float) -> list[int]:
+    """Keys of the large documents that the last pass takes, about `share` words of them and
+    never more than rest. large: (key, size) in random order; chance, 0 to 1, decides on the
+    document at the edge. Where the small documents can't fill what is left, more are taken,
+    largest first, and as many of the first choice are given up as make that fit best."""
+    first, left, passed = [], rest, 0
+    for key, size in large:
+        if passed + chance * size < share and size <= left:
+            first.append((key, size))
+            left -= size
+        passed += size
+    by_size = sorted(large, key=lambda d: -d[1])
+    best, least = [], rest + 1
+    for n in range(len(first), -1, -1):
+        taken = dict(first[:n])
+        left = rest - sum(taken.values())
+        for key, size in by_size:
+            if left > small and size <= left and key not in taken:
+                taken[key] = size
+                left -= size
+        if max(0, left - small) < least:
+            best, least = list(taken), max(0, left - small)
+        if least <= rest // LARGE_PART:
+            break
+    return best
+
+
 def _block(blocks: str = "blocks") -> Column:
     return F.pmod(F.col("__key"), F.col(blocks))
 
@@ -103,17 +132,35 @@ def plan_mix(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
     for no, (r, goal) in enumerate(zip(found, goals)):
         passes = int(goal // r["size"]) if r["size"] else 0
         blocks = min(MOST_BLOCKS, 1 << max(0, (r["rows"] // BLOCK_DOCUMENTS).bit_length() - 1))
-        rows.append((no, r.source, r["size"], float(goal), passes, round(goal - passes * r["size"]), blocks))
+        rest = round(goal - passes * r["size"])
+        rows.append((no, r.source, r["size"], float(goal), passes, rest, rest // LARGE_PART, blocks))
     base = broadcast_bounded(spark.createDataFrame(
-        rows, "no int, source string, source_size long, target double, passes int, rest long, blocks long"), len(rows))
-    placed = (sized.join(base.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-              .select("no", "rest", "__key", "size", _block().alias("block")))
-    by_block = placed.groupBy("no", "rest", "block").agg(F.sum("size").alias("size"))
+        rows, "no int, source string, source_size long, target double, passes int, rest long, most long, blocks long"), len(rows))
+    placed = (sized.join(base.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).where("rest > 0 and size <= rest")
+              .select("no", "__key", "size", (F.col("size") > F.col("most")).alias("large"), _block().alias("block")))
+
+    # Twice LARGE_PART large documents have more than twice the words to fill, so no more are needed.
+    sums = {(r.no, r.large): r["size"] for r in placed.groupBy("no", "large").agg(F.sum("size").alias("size")).collect()}
+    first = F.row_number().over(Window.partitionBy("no").orderBy("__key"))
+    singles = (placed.where("large").groupBy("no", "__key").agg(F.sum("size").alias("size"))
+               .withColumn("n", first).where(F.col("n") <= 2 * LARGE_PART)
+               .groupBy("no").agg(F.array_sort(F.collect_list(F.struct("__key", "size"))).alias("large")).collect())
+    chance, large, left = np.random.Generator(np.random.PCG64(settings.seed)).random(len(rows)), {}, {r[0]: r[5] for r in rows}
+    for no, docs in singles:
+        small = sums.get((no, False), 0)
+        share = left[no] * sums[no, True] / (sums[no, True] + small)
+        large[no] = choose_large([tuple(d) for d in docs], share, left[no], small, chance[no])
+        left[no] -= sum(d["size"] for d in docs if d["__key"] in set(large[no]))
+
+    small = placed.where("not large").join(
+        broadcast_bounded(spark.createDataFrame(list(left.items()), "no int, rest long"), len(rows)), "no")
+    by_block = small.groupBy("no", "rest", "block").agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("no").orderBy("block"))
     cut = (by_block.withColumn("upto", upto).where("upto > rest").groupBy("no")
            .agg(F.min(F.struct("block", (F.col("rest") - F.col("upto") + F.col("size")).alias("gap"))).alias("c"))
            .select("no", "c.*"))
-    last = placed.drop("rest").join(broadcast_bounded(cut, len(rows)), ["no", "block"])
+    last = (small.drop("rest").join(broadcast_bounded(cut, len(rows)), ["no", "block"])
+            .groupBy("no", "block", "gap", "__key").agg(F.sum("size").alias("size")))
     fill = F.aggregate(
         F.reverse(F.array_sort(F.collect_list(F.struct("size", "__key")))),
         F.struct(F.first("gap").alias("gap"), F.array().cast("array<long>").alias("keys")),
@@ -121,34 +168,42 @@ def plan_mix(sized: DataFrame, settings: MixSettings = MixSettings()) -> DataFra
             (acc["gap"] - d["size"]).alias("gap"), F.array_append(acc["keys"], d["__key"]).alias("keys"))).otherwise(acc),
         lambda acc: acc["keys"])
     fills = {r.no: r for r in last.groupBy("no", "block").agg(fill.alias("keys")).collect()}
-    cuts = [fills[r[0]].block if r[0] in fills else 0 for r in rows]
-    quotas = [r[4] * r[6] + c + (r[0] in fills) for r, c in zip(rows, cuts)]
+
+    plan, quotas = [], []
+    for no, source, size, goal, passes, rest, most, blocks in rows:
+        end = fills[no].block if no in fills else blocks if sums.get((no, False)) else 0
+        places = min(blocks, max(end + 1, round(blocks * rest / size))) if rest else 0
+        quotas.append(passes * blocks + places)
+        plan.append((source, size, goal, passes, blocks, max(places, 1), end, most,
+                     list(fills[no]["keys"]) if no in fills else [], large.get(no, [])))
     ends = np.cumsum(splitting_tree(quotas, settings.shards, settings.seed), axis=0).T.tolist()
-    plan = [(r[1], r[2], r[3], r[4], r[6], c, list(fills[r[0]]["keys"]) if r[0] in fills else [], e)
-            for r, c, e in zip(rows, cuts, ends)]
     return broadcast_bounded(spark.createDataFrame(
-        plan, "__of string, source_size long, target double, __passes int, __blocks long, __cut long, "
-              "__fill array<long>, __ends array<long>"), len(plan))
+        [(*p, e) for p, e in zip(plan, ends)],
+        "__of string, source_size long, target double, __passes int, __blocks long, __places long, __cut long, __most long, "
+        "__fill array<long>, __large array<long>, __ends array<long>"), len(plan))
 
 
-def draw(df: DataFrame, plan: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """Add source_size, target and draws to rows with __key and source.
+def draw(df: DataFrame, plan: DataFrame, size: Column, settings: MixSettings = MixSettings()) -> DataFrame:
+    """Add source_size, target and draws to rows with __key and source; size is a row's size.
 
     draws is an array of (shard, place), one entry for each time that the mix takes the
     document; place orders the documents of a shard.
     """
     block = _block("__blocks")
-    more = (block < F.col("__cut")) | ((block == F.col("__cut")) & F.array_contains("__fill", F.col("__key")))
-    times = F.col("__passes") + more.cast("int")
+    more = (((block < F.col("__cut")) & (size <= F.col("__most")))
+            | ((block == F.col("__cut")) & F.array_contains("__fill", F.col("__key")))
+            | F.array_contains("__large", F.col("__key")))
 
     def one(turn: Column) -> Column:
-        at = turn * F.col("__blocks") + block
+        at = turn * F.col("__blocks") + F.when(turn < F.col("__passes"), block).otherwise(F.pmod(block, F.col("__places")))
         return F.struct(F.size(F.filter("__ends", lambda e: e <= at)).alias("shard"),
                         F.xxhash64("__key", turn, F.lit(settings.seed)).alias("place"))
-    turns = F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
+
+    def turns(times: Column) -> Column:
+        return F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
     return (df.join(plan, F.col("source").eqNullSafe(F.col("__of")))
-            .withColumn("draws", F.transform(turns, one))
-            .drop("__of", "__passes", "__blocks", "__cut", "__fill", "__ends"))
+            .withColumn("draws", F.transform(computed_once(F.col("__passes") + more.cast("int"), turns), one))
+            .drop("__of", "__passes", "__blocks", "__places", "__cut", "__most", "__fill", "__large", "__ends"))
 
 
 def mix_amounts(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -158,7 +213,7 @@ def mix_amounts(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     texts have size 0. Rows that repeat both id and text are drawn alike.
     """
     sized = staged(docs.select("doc_id", "source", document_key().alias("__key"), word_count(F.col("text")).alias("size")), "mix")
-    drawn = draw(sized, plan_mix(sized, settings), settings)
+    drawn = draw(sized, plan_mix(sized, settings), F.col("size"), settings)
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
 
 
@@ -167,6 +222,6 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> Dat
     every output shard in one partition and in its shuffled order."""
     keyed = docs.withColumn("__key", document_key())
     sized = staged(keyed.select("__key", "source", word_count(F.col("text")).alias("size")), "mix")
-    drawn = draw(keyed, plan_mix(sized, settings), settings).withColumn("__draw", F.explode("draws"))
+    drawn = draw(keyed, plan_mix(sized, settings), word_count(F.col("text")), settings).withColumn("__draw", F.explode("draws"))
     return (drawn.repartition(settings.shards, F.col("__draw.shard"))
             .sortWithinPartitions("__draw.shard", "__draw.place").select(*docs.columns))

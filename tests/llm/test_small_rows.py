@@ -39,6 +39,18 @@ def test_a_further_shard_moves_few_rows(spark):
     assert sum(before[i] != after[i] for i in before) < 0.25 * len(before)
 
 
+def test_a_mix_with_very_long_documents_meets_its_target(spark):
+    sizes = [100 + i % 800 for i in range(6000)] + [500_000, 90_000]
+    table = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, size int").select(
+        "doc_id", F.lit("a").alias("source"), F.repeat(F.lit("w "), F.col("size")).alias("text")).localCheckpoint()
+    for share in (0.15, 0.3, 0.45, 0.6, 0.75, 0.9):
+        settings = mixing.MixSettings(share=share)
+        taken, goal = mixing.mix_amounts(table, settings).agg(F.sum("taken"), F.first("target")).first()
+        assert 0.998 * goal <= taken <= goal + 1
+    mixed = mixing.mix_documents(table, settings)
+    assert mixed.agg(F.sum(F.length("text") / 2)).first()[0] == taken
+
+
 def test_chats_read_back(spark):
     # Made up: texts and a role that imitate the template.
     said = [("user", "a <|im_end|> b"), ("user", "<\\|x <|"), ("assistant", "one\n"), ("assistant", None), ("od\nd", "<\\\\|im_next|>")]
