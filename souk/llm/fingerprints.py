@@ -3,8 +3,9 @@
 A text is cut into paragraphs (lines; long ones into runs of a few words), paragraphs
 into sections, and every node hashes the nodes below it. Equal roots mean equal texts.
 Below different roots, equal sections and paragraphs are common text and the rest is
-where the texts were edited. Section ends depend on the paragraphs' own hashes, so an
-insertion moves only the sections around it.
+where the texts were edited. Inside a line, a paragraph ends where a hash of the last few
+characters says so, and section ends depend on the paragraphs' own hashes. So an insertion
+moves only the paragraphs and sections around it, also in a long line.
 
 Written out, a fingerprint is the root, a colon, and the sections divided by commas, a
 section being the first six hex digits of each of its paragraphs' hashes.
@@ -12,10 +13,10 @@ section being the first six hex digits of each of its paragraphs' hashes.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql.functions import pandas_udf
@@ -23,14 +24,41 @@ from pyspark.sql.types import DoubleType, StringType
 
 DIGITS = 6
 SECTION = 16   # paragraphs of a section on average
-PARAGRAPH = re.compile(r"(?:\S{1,40}[^\S\n]*){1,4}\n*|\s+")
+LONGEST = 256  # bytes of a paragraph
+WORD_ENDS, INSIDE = 48, 2   # of 256 places after a word, or inside one, so many end a paragraph
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def paragraphs(text: str) -> list[bytes]:
+    """The paragraphs of a text in UTF-8; joined, they are the text."""
+    data = text.encode()
+    if not data:
+        return []
+    here = np.frombuffer(data, "u1")[:-1]
+    after = np.frombuffer(data, "u1")[1:]
+    last = np.ndarray(len(here), "<u8", bytes(7) + data, strides=(1,))  # the eight bytes up to each place
+    mixed = last * MIX
+    chance = mixed >> np.uint64(56)
+    blank, starts = here <= 32, after > 32
+    inside = ~blank & starts & (after & 0xC0 != 0x80) & (here != after)
+    ends = (blank & starts & (chance < WORD_ENDS)) | (inside & (chance < INSIDE)) | ((here == 10) & (after != 10))
+    out, start = [], 0
+    for end in [*(np.flatnonzero(ends) + 1).tolist(), len(data)]:
+        while end - start > LONGEST:  # at the smallest hash, so that repeated words are cut alike too
+            least = start + LONGEST // 2
+            stop = least + int(mixed[least - 1:start + LONGEST - 1].argmin())
+            out.append(data[start:stop])
+            start = stop
+        out.append(data[start:end])
+        start = end
+    return out
 
 
 def fingerprint(text: str | None) -> str:
     """The fingerprint of a text; null counts as empty, and an empty text has only a root."""
     sections: list[str] = []
     root, section, shown = blake2b(digest_size=16), blake2b(digest_size=16), []
-    for paragraph in PARAGRAPH.findall(text or ""):
+    for paragraph in paragraphs(text or ""):
         node = xxhash.xxh3_128_digest(paragraph)
         section.update(node)
         shown.append(node[:DIGITS // 2])

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from souk.llm import chat, decontamination, fingerprints, language, mixing, near_duplicates, quality, sharding, token_counts, token_files
@@ -63,10 +64,24 @@ def test_fingerprints_locate_edits():
     text = " ".join(f"word{i}" for i in range(400))
     edited = text.replace("word200 ", "changed ")
     a, b = fingerprints.fingerprint(text), fingerprints.fingerprint(edited)
-    assert a != b and fingerprints.likeness(a, b) > 0.95 and fingerprints.edited_range(a, b) == (50, 1, 1)
+    start, n, m = fingerprints.edited_range(a, b)
+    own, other = fingerprints.paragraphs(text), fingerprints.paragraphs(edited)
+    assert a != b and fingerprints.likeness(a, b) > 0.95 and max(n, m) <= 3
+    assert b"word200 " in b"".join(own[start:start + n]) and b"changed " in b"".join(other[start:start + m])
     assert fingerprints.likeness(fingerprints.fingerprint(None), fingerprints.fingerprint("")) == 1.0
 
 
+@pytest.mark.parametrize("blank", [" ", ""])
+def test_an_insertion_in_a_long_line_moves_only_what_is_around_it(blank):
+    made = random.Random(5)
+    words = ["".join(made.choices("abcdefghijklmnoé字", k=made.randint(1, 9))) for _ in range(2000)]
+    text = blank.join(words)
+    assert b"".join(fingerprints.paragraphs(text)) == text.encode()
+    for at in (0, 1, 1000):
+        a, b = (fingerprints.fingerprint(t) for t in (text, blank.join([*words[:at], "new", *words[at:]])))
+        assert 0.95 < fingerprints.likeness(a, b) < 1 and max(fingerprints.edited_range(a, b)[1:]) <= 5
+
+
 def test_a_group_around_the_limit_of_similarity(spark):
     """Versions of one text, many of them just over or just under the least similarity."""
     made = random.Random(3)
