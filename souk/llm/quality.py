@@ -88,12 +88,13 @@ def tree_rules(description: str, names: list[str]) -> list[Rule]:
 
 
 def fit_rules(labelled: DataFrame) -> RuleModel:
-    """Fit to rows with stats and label (1 good, 0 bad; null labels are left out).
+    """Fit to rows with stats and label (1 good, 0 bad; null labels are left out). Rows that
+    are alike in both count once, so copies of one text can't fill the sample.
 
     With one kind of label only, the model has no rule and scores that label's share,
     held off 0 and 1; without labels it scores 0.5.
     """
-    sample = staged(labelled.where("label in (0, 1)").select(F.col("label").cast("double").alias("label"), "stats")
+    sample = staged(labelled.where("label in (0, 1)").select(F.col("label").cast("double").alias("label"), "stats").distinct()
                     .orderBy(F.xxhash64("stats"), "label").limit(TRAINING_ROWS), "training")
     n, good = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     names = sample.schema["stats"].dataType.names

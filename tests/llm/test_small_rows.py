@@ -82,6 +82,15 @@ def test_an_insertion_in_a_long_line_moves_only_what_is_around_it(blank):
         assert 0.95 < fingerprints.likeness(a, b) < 1 and max(fingerprints.edited_range(a, b)[1:]) <= 5
 
 
+def test_rules_are_learned_beside_many_copies(spark):
+    kind = F.col("id") % 2
+    rows = spark.range(400).select(kind.alias("label"), F.struct(F.col("id").cast("double").alias("chars"), kind.cast("double").alias("digits")).alias("stats"))
+    copies = rows.orderBy(F.xxhash64("stats")).limit(1).crossJoin(spark.range(quality.TRAINING_ROWS)).select("label", "stats")
+    model = quality.fit_rules(rows.unionAll(copies))
+    good = model.score(F.col("stats")) >= 0.5
+    assert model.weights and rows.where(good == (F.col("label") == 1)).count() == 400
+
+
 def test_a_group_around_the_limit_of_similarity(spark):
     """Versions of one text, many of them just over or just under the least similarity."""
     made = random.Random(3)
