@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import decontamination, language, mixing, near_duplicates, quality, sharding, token_counts, token_files
+from souk.llm import (decontamination, divergence, language, mixing, near_duplicates, quality, sharding, token_counts, token_files,
+                      top_products)
 from souk.session import new_work_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -67,3 +68,17 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document's quality; a fifth of the documents is held out of training."""
     return quality.score_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank each source's differences in word use from the other sources of its language."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def find_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings closest to every twentieth one, by inner products of whole numbers."""
+    held = table(spark, tables_dir, "embeddings").where(top_products.finite(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    vectors = held.select("vec_id", whole.alias("vector"))
+    found = top_products.top_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    return found.withColumn("score", F.col("score").cast("long"))
