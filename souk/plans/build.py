@@ -59,7 +59,8 @@ class StarBuilder:
 
     @cached_property
     def clean_customers(self) -> DataFrame:
-        return cleaning.clean_customers(self.customers_feed, self.aliases, self.cities, self.as_of)
+        named = scan_customers_feed(self.raw("raw_customers"), keep_nulls=("nom", "prenom"))  # a missing name is not a blank one
+        return cleaning.clean_customers(named, self.aliases, self.cities, self.as_of)
 
     @cached_property
     def clean_products(self) -> DataFrame:

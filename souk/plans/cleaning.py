@@ -130,7 +130,11 @@ def clean_customers(customers: DataFrame, aliases: DataFrame, cities: DataFrame,
                     as_of: dt.date) -> DataFrame:
     """One row per e-mail, gender, plausible birth date and age, e-mail flag,
     harmonized city with region and zone, title-cased names, default segment."""
-    deduped = dedup_customers_latest(customers)
+    return finish_customers(dedup_customers_latest(customers), aliases, cities, as_of)
+
+
+def finish_customers(deduped: DataFrame, aliases: DataFrame, cities: DataFrame, as_of: dt.date) -> DataFrame:
+    """Every cleaning rule after the dedup, on raw rows already reduced to one per e-mail."""
     birth = parse_iso_date("date_naissance")
     years = age_years(birth, as_of)
     plausible = (years >= 0) & (years <= 120)
@@ -184,6 +188,23 @@ def clean_products(docs: DataFrame) -> DataFrame:
     return clean_product_entries(catalog_entries(docs))
 
 
+def order_rank() -> Column:
+    """What dedup_orders_first sorts by, as one value: the smallest wins."""
+    return F.struct("source_file", "line_no")
+
+
+def customer_rank() -> Column:
+    """What dedup_customers_latest sorts by, as one value: the smallest wins."""
+    signup = parse_iso_date("date_inscription")
+    return F.struct(signup.isNull().alias("undated"), (-F.unix_date(signup)).alias("signup"), "source_file", "line_no")
+
+
+def catalog_rank() -> Column:
+    """What latest_catalog_entry sorts by, as one value: the smallest wins."""
+    received = F.unix_micros(F.col("received_at").cast("timestamp"))
+    return F.struct((-received).alias("received"), (-F.col("feed_id")).alias("feed_id"), (-F.col("position")).alias("position"))
+
+
 def latest_catalog_entry(clean_entries: DataFrame) -> DataFrame:
     """One row per non-null id_produit: the entry of the latest document
     (received_at, then feed_id, then later position)."""

@@ -54,15 +54,27 @@ def sales_by_region(fact: DataFrame, dim_date: DataFrame, dim_region: DataFrame,
                       "total_articles", "nb_retours", rate_pct(F.col("nb_retours"), F.col("__n")).alias("taux_retour_pct"))
 
 
+def product_months(fact: DataFrame, dim_date: DataFrame, calendar_rows: int) -> DataFrame:
+    """Sales per product, month and Ramadan flag: sums that add up to any grouping of products."""
+    dated = with_calendar(fact, dim_date, calendar_rows, ["annee", "mois", "est_ramadan"])
+    return dated.groupBy("id_produit", "annee", "mois", "est_ramadan").agg(
+        F.sum("quantite").cast("bigint").alias("quantite"), money_sum("montant_ligne").alias("montant_ligne"),
+        F.sum("a_retour").cast("bigint").alias("a_retour"), F.count(F.lit(1)).alias("lignes"))
+
+
 def category_performance(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                          calendar_rows: int) -> DataFrame:
     """Sales per category, subcategory, brand, price band, month and Ramadan flag."""
-    joined = with_products(with_calendar(fact, dim_date, calendar_rows, ["annee", "mois", "est_ramadan"]),
-                           dim_product, ["categorie", "sous_categorie", "marque", "tranche_prix"])
+    return category_sales(product_months(fact, dim_date, calendar_rows), dim_product)
+
+
+def category_sales(months: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The category view from the sales per product and month."""
+    joined = with_products(months, dim_product, ["categorie", "sous_categorie", "marque", "tranche_prix"])
     agg = joined.groupBy(*CATEGORY_KEYS).agg(
         F.sum("quantite").cast("bigint").alias("total_quantite"),
-        money_sum("montant_ligne").alias("chiffre_affaires"),
-        *_returns())
+        F.sum("montant_ligne").cast("decimal(20,2)").alias("chiffre_affaires"),
+        F.sum("a_retour").cast("bigint").alias("nb_retours"), F.sum("lignes").alias("__n"))
     return agg.select(*CATEGORY_KEYS, "total_quantite", "chiffre_affaires", "nb_retours",
                       rate_pct(F.col("nb_retours"), F.col("__n")).alias("taux_retour_pct"))
 

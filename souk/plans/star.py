@@ -127,7 +127,11 @@ def dim_customer(clean_customers: DataFrame, as_of: dt.date, start_key: int = 0)
 
 def dim_product_rows(clean_entries: DataFrame) -> DataFrame:
     """Latest catalogue values per product (no key yet); price still a double."""
-    latest = latest_catalog_entry(clean_entries)
+    return product_attributes(latest_catalog_entry(clean_entries))
+
+
+def product_attributes(latest: DataFrame) -> DataFrame:
+    """The dimension's columns (no key yet) of clean entries, one per product."""
     return project_available(
         latest, ["id_produit", "nom", "categorie", "sous_categorie", "marque", "fournisseur", "origine_pays",
                  "prix_catalogue", "tranche_prix", "prix_manquant", "actif", "date_creation", "feed_id"],
@@ -139,10 +143,14 @@ def to_money(c) -> "F.Column":
     return c.try_cast("decimal(10,2)")
 
 
+def dim_product_unkeyed(latest: DataFrame) -> DataFrame:
+    """Rows of the product dimension without their surrogate key."""
+    return product_attributes(latest).withColumn("prix_catalogue", to_money(F.col("prix_catalogue"))).drop("feed_id")
+
+
 def dim_product(clean_entries: DataFrame, start_key: int = 0) -> DataFrame:
     """Product dimension: one row per product with its latest catalogue values."""
-    rows = dim_product_rows(clean_entries).withColumn("prix_catalogue", to_money(F.col("prix_catalogue")))
-    return assign_unique_keys(rows.drop("feed_id"), "sk_produit", start_key, order_cols=["id_produit"]).select(
+    return assign_unique_keys(dim_product_unkeyed(latest_catalog_entry(clean_entries)), "sk_produit", start_key, order_cols=["id_produit"]).select(
         *DIM_PRODUCT_COLUMNS)
 
 

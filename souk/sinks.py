@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,6 +130,39 @@ class Warehouse:
         paths = (cur.paths if cur else []) + [path]
         return self._commit(table, paths, (cur.row_count if cur else 0) + rows, run_id)
 
+    def replace_rows(self, table: str, keys: DataFrame, rows: DataFrame, run_id: str | None = None,
+                     computed: dict[str, Column] | None = None) -> TableVersion:
+        """Publish the table without the stored rows whose key is in `keys`, plus `rows`.
+
+        The columns of `keys` are the key; null keys match nothing. Key columns that the table
+        doesn't store are given in `computed`, as expressions over its columns. Only files that hold such
+        rows are written anew, and the new version goes on using the others. If there is
+        nothing to remove or add, the current version stays.
+        """
+        stored, key = self.read(table), keys.columns
+        found = stored.withColumn("__file", F.col("_metadata.file_name")).withColumns(computed or {})
+        held = found.select(*key, "__file").join(keys, key, "left_semi")
+        touched = {r[0] for r in held.select("__file").distinct().collect()}
+        if not touched and rows.isEmpty():
+            return self.current(table)
+        files: dict[str, list[str]] = {}  # by the name of their snapshot folder, and of the file itself
+        for f in stored.inputFiles():
+            for name in f.rsplit("/", 2)[1:]:
+                files.setdefault(name, []).append(f)
+        paths, rewritten = [], []
+        for path in self.current(table).paths:
+            own = files.get(path.rsplit("/", 1)[1], [])
+            hit = [f for f in own if f.rsplit("/", 1)[1] in touched]
+            rewritten += hit
+            paths += [f for f in own if f not in hit] if hit else [path]
+        new = rows.select(*stored.columns)
+        if rewritten:
+            kept = self.spark.read.schema(stored.schema).parquet(*rewritten).withColumns(computed or {})
+            new = kept.join(keys, key, "left_anti").select(*stored.columns).unionByName(new)
+        path, _ = self._write_snapshot(table, new)
+        paths.append(path)
+        return self._commit(table, paths, self.spark.read.schema(stored.schema).parquet(*paths).count(), run_id)
+
     def create_if_missing(self, table: str, schema: StructType) -> bool:
         """Publish an empty typed table unless one exists; True when created."""
         if self.exists(table):

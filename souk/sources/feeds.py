@@ -58,12 +58,14 @@ def scan_orders_feed(raw: DataFrame) -> DataFrame:
     return raw.select(*[_text(c) for c in ORDER_TEXT_COLUMNS], *ORDER_POSITION_COLUMNS)
 
 
-def scan_customers_feed(raw: DataFrame) -> DataFrame:
-    """The customer feed: text columns (null -> ""), optional channel, landing position."""
+def scan_customers_feed(raw: DataFrame, keep_nulls: tuple[str, ...] = ()) -> DataFrame:
+    """The customer feed: text columns (null -> "", but for those in keep_nulls), optional
+    channel, landing position."""
     require_columns(raw, CUSTOMER_TEXT_COLUMNS + CUSTOMER_POSITION_COLUMNS, "customers feed")
     channel = (_text("canal_acquisition") if "canal_acquisition" in raw.columns
                else F.lit(None).cast("string").alias("canal_acquisition"))
-    return raw.select(*[_text(c) for c in CUSTOMER_TEXT_COLUMNS], channel, *CUSTOMER_POSITION_COLUMNS)
+    texts = [F.col(c).cast("string").alias(c) if c in keep_nulls else _text(c) for c in CUSTOMER_TEXT_COLUMNS]
+    return raw.select(*texts, channel, *CUSTOMER_POSITION_COLUMNS)
 
 
 def scan_cities(raw: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ dim_product AS (
     QUALIFY row_number() OVER (PARTITION BY id_produit ORDER BY received_at DESC, feed_id DESC, position DESC) = 1),
 -- customers: one row per normalized e-mail, then cleaned
 customers_feed AS (
-    SELECT coalesce(id_client, '') AS id_client, coalesce(nom, '') AS nom, coalesce(prenom, '') AS prenom,
+    SELECT coalesce(id_client, '') AS id_client, nom, prenom,
            coalesce(email, '') AS email, coalesce(sexe, '') AS sexe, coalesce(date_naissance, '') AS date_naissance,
            coalesce(ville, '') AS ville, coalesce(date_inscription, '') AS date_inscription,
            coalesce(canal_acquisition, '') AS canal_acquisition, source_file, line_no, exported_at
