@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import quality
+from souk.plans import corrections, quality
 from souk.plans.build import StarBuilder
 from souk.plans.star import dim_customer_rows, dim_product_rows, orphan_customer_ids
 
@@ -69,3 +69,9 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrival_profile(StarBuilder(spark, tables_dir).orders_feed)
 
 
+
+
+def lost_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per month that the fact table lacks, as it holds one line per order number."""
+    b = StarBuilder(spark, tables_dir)
+    return corrections.lost_order_lines(b.orders_feed, b.aliases, b.dim_region, b.dim_date)

@@ -13,13 +13,14 @@ from souk.operators import sketches
 from souk.operators.fuzzy import nearest_by_edit_distance
 from souk.operators.graph import connected_components
 from souk.operators.joins import broadcast_bounded
-from souk.plans import analytics, models, quality
+from souk.plans import analytics, demand, models, quality
 from souk.plans.build import StarBuilder
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
 RISK_CUTOFF = dt.date(2025, 7, 1)
 FORECAST_LAST_KNOWN_MONTH = dt.date(2025, 9, 1)
+DEMAND_QUARTER = (dt.date(2025, 10, 1), dt.date(2025, 12, 31))
 
 
 def _calendar(b: StarBuilder, *cols: str) -> DataFrame:
@@ -106,3 +107,9 @@ def city_fuzzy_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = StarBuilder(spark, tables_dir)
     unmatched = quality.unmatched_city_values(b.orders_feed, b.customers_feed, b.aliases).select("ville")
     return nearest_by_edit_distance(unmatched, "ville", b.cities, "nom_ville_standard", 2)
+
+
+def customer_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and real orders of every known customer in the last quarter of the data."""
+    b = StarBuilder(spark, tables_dir)
+    return demand.forecast_orders(b.fact_rows, b.dim_date, *DEMAND_QUARTER)

@@ -6,9 +6,11 @@ returns a small report read back from what it wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import warehouse
+from souk.plans import corrections, exports, warehouse
 from souk.plans.build import StarBuilder
 from souk.session import new_work_dir
 from souk.sinks import Warehouse
@@ -71,3 +73,21 @@ def fact_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "fact-layout")
     warehouse.write_fact_layout(StarBuilder(spark, tables_dir).fact, path)
     return warehouse.fact_layout_summary(spark, path)
+
+
+def refresh_order_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact table, then bring it up to the latest status of every order line."""
+    b = StarBuilder(spark, tables_dir)
+    wh = _warehouse(spark, "statuses")
+    wh.replace("fact_commandes", b.fact)
+    return corrections.refresh_statuses(wh, b.orders_feed)
+
+
+def pseudonymized_export(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write orders and customers for analysts, without names, addresses or real ids.
+
+    Without a secret a new one is drawn, and the export can't be linked with any other.
+    """
+    b = StarBuilder(spark, tables_dir)
+    written = exports.export_pseudonymized(_warehouse(spark, "export"), b.fact, b.dim_customer, secret or secrets.token_hex(32))
+    return written.drop("id_fait")

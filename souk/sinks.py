@@ -13,7 +13,6 @@ row per commit), never table data.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -84,10 +83,10 @@ class Warehouse:
         if self._latest is None:
             self.refresh()
         seq = max((v.seq for v in self._latest.values()), default=0) + 1
-        entry = self.spark.createDataFrame(
-            [(table, seq, paths, rows, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        values = [table, seq, paths, rows, run_id, F.current_timestamp()]
+        columns = [field.split() for field in MANIFEST_SCHEMA.split(", ")]
+        entry = self.spark.range(1, numPartitions=1).select(*[F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip(values, columns)])
+        entry.write.mode("append").parquet(self.manifest_path)
         version = TableVersion(table, seq, paths, rows, run_id)
         self._latest[table] = version
         return version
