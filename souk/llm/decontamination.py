@@ -3,10 +3,11 @@
 An item is short and a document may be long, so their Jaccard similarity says little.
 What counts is containment: the share of the item's shingles that the document has. The
 shingles with the smallest hashes are a uniform sample of an item (a bottom-k MinHash
-sketch), so the share of the sketch found in a document estimates containment whatever
-the document's length. Items are partitioned by their number of shingles; each partition
-has its own sketch size and number of hits that make a candidate. Candidates are then
-verified with the whole shingle sets.
+sketch). A document that holds enough of an item can lack only so many of its shingles. So a
+sketch with that many and a few more has at least those few in the document, whatever the
+document's length, and no leak is missed. Items are partitioned by their number of shingles,
+and those of each partition need their own number of hits. Candidates are then verified with
+the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -15,19 +16,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.staging import staged
-from souk.llm.words import shingles
+from souk.llm.words import SHINGLE_WORDS, computed_once, shingles, word_count, words
 from souk.operators.joins import broadcast_bounded
 
-# (most shingles of an item, sketch size, hits needed). At a containment of 0.75 the
-# hits needed are missed less than once in 100,000 items; small items are held whole.
-PARTITIONS = [(16, 16, None), (64, 16, 4), (1 << 31, 32, 12)]
+# (most shingles of an item, hits that make a candidate); small items are held whole.
+PARTITIONS = [(16, 16), (64, 4), (1 << 31, 8)]
 
 
-def _by_size(n: Column, value) -> Column:
-    out = F.when(n <= PARTITIONS[0][0], value(PARTITIONS[0]))
-    for p in PARTITIONS[1:]:
-        out = out.when(n <= p[0], value(p))
-    return out
+def _hits(n: Column, least: Column) -> Column:
+    """Hits needed of an item with n shingles, `least` of which make a leak."""
+    hits = F.lit(PARTITIONS[-1][1])
+    for most, needed in reversed(PARTITIONS[:-1]):
+        hits = F.when(n <= most, needed).otherwise(hits)
+    return F.least(hits, least)
+
+
+def _runs(text: Column, short: list[int]) -> Column:
+    """The shingles of a text, and its runs of as many words as short items have."""
+    def every(w: Column, n: int) -> Column:
+        ends = F.size(w) - n
+        return F.when(ends >= 0, F.transform(F.sequence(F.lit(1), ends + 1), lambda i: F.xxhash64(F.slice(w, i, n)))).otherwise(F.array().cast("array<long>"))
+    if not short:
+        return shingles(text)
+    return F.concat(shingles(text), computed_once(words(F.lower(text)), lambda w: F.concat(*[every(w, n) for n in short])))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.75) -> DataFrame:
@@ -36,25 +47,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.75) ->
     item_shingles, containment.
 
     docs: doc_id, text; items: item_id, text; other columns are ignored. Null and empty
-    texts match nothing. An item under five words is one shingle and matches only a
-    document of the same words. Rows that repeat a doc_id or item_id are compared each on
+    texts match nothing. An item under five words is one shingle, and a document with the
+    same words in a row has it. Rows that repeat a doc_id or item_id are compared each on
     its own, and the best pair is returned. Null ids are returned as null.
     """
-    sets = (staged(items.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("item")), "items")
+    sets = (staged(items.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("item"), word_count(F.col("text")).alias("words")), "items")
             .where(F.size("item") > 0).withColumn("item_no", F.xxhash64("item_id", "item")))
+    short = sorted(r.words for r in sets.where(F.col("words") < SHINGLE_WORDS).select("words").distinct().collect())  # four lengths at most
     n = F.size("item")
-    needed = F.coalesce(_by_size(n, lambda p: F.lit(p[2])), F.ceil(n * containment).cast("int"))
-    sketch = staged(sets.select("item_no", needed.alias("needed"), F.posexplode(
-        F.slice(F.array_sort("item"), 1, _by_size(n, lambda p: F.lit(p[1])))).alias("place", "shingle")).distinct(), "sketch")
-    hits = (docs.select("doc_id", F.explode_outer(shingles(F.col("text"))).alias("shingle"))
+    least = F.greatest(F.ceil(n * containment).cast("int"), F.lit(1))
+    needed = _hits(n, least)
+    sketch = staged(sets.select("item_no", needed.alias("needed"), F.explode(F.slice(F.array_sort("item"), F.lit(1), n - least + needed)).alias("shingle"))
+                    .distinct(), "sketch")
+    hits = (docs.select("doc_id", F.explode_outer(_runs(F.col("text"), short)).alias("shingle"))
             .join(broadcast_bounded(sketch, sketch.count()), "shingle")
             .groupBy("doc_id", "item_no", "needed")
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))).alias("seen")))
-    pairs = staged(hits.where(F.bit_count("seen") >= F.col("needed")).select("doc_id", "item_no"), "candidates")
+            .agg(F.collect_set("shingle").alias("seen")))
+    pairs = staged(hits.where(F.size("seen") >= F.col("needed")).select("doc_id", "item_no"), "candidates")
     held = pairs.groupBy(F.col("doc_id").alias("held_id")).agg(F.collect_set("item_no").alias("item_nos"))
     texts = docs.select("doc_id", "text").join(
         broadcast_bounded(held, pairs.count()), F.col("doc_id").eqNullSafe(F.col("held_id")))
-    checked = (texts.select("doc_id", shingles(F.col("text")).alias("shingles"), "item_nos")
+    checked = (texts.select("doc_id", _runs(F.col("text"), short).alias("shingles"), "item_nos")
                .select("doc_id", "shingles", F.explode("item_nos").alias("item_no"))
                .join(sets, "item_no")
                .withColumn("shared", F.size(F.array_intersect("item", "shingles")).cast("long")))

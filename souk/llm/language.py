@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-TRAINING_DOCUMENTS = 400      # per language, the bounded sample that the dictionaries are made from
+TRAINING_DOCUMENTS = 400      # different texts per language, the bounded sample that the dictionaries are made from
+HASHES = 1 << 30              # places that the texts of a language are sampled from
 DICTIONARY_BYTES = 1 << 17
 LEVEL = 9
 BYTES_PER_NAT = 4.0           # margin in compressed bytes that makes a language e times as likely
@@ -31,14 +32,25 @@ def letters(text: str) -> str:
 
 def dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per language, the most frequent first, from text and lang of training
-    rows; rows without either are left out. Documents are taken in hash order, so the sample doesn't depend on how
-    the table is stored, and each adds an equal part at most."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rows; rows without either are left out.
+
+    The sample is taken by a hash of the text, so it doesn't depend on how the table is
+    stored, and copies of a text count once. Each text adds one part of it at most, from a
+    place that another hash picks. Only the sampled parts leave the tasks that read them.
+    """
     part = DICTIONARY_BYTES // 64
-    labelled = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    frequent = {r.lang: -r["count"] for r in labelled.groupBy("lang").count().collect()}
-    rows = (labelled.withColumn("n", F.row_number().over(order))
-            .where(F.col("n") <= TRAINING_DOCUMENTS).select("lang", "n", F.substring("text", 1, part).alias("text")).collect())
+    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - part, F.lit(0)) + 1) + 1
+    hashed = (labelled.where("lang is not null and length(text) > 0")
+              .select("lang", F.xxhash64("text").alias("hash"), F.substr("text", start.cast("int"), F.lit(part)).alias("text")))
+    known = hashed.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("hash").alias("texts")).collect()
+    frequent = {r.lang: -r.n for r in known}
+    if not known:
+        return {}
+    # Twice as many as needed, so that the estimate of a language's texts may be off.
+    places = F.create_map(*[F.lit(v) for r in known for v in (r.lang, min(HASHES, 2 * TRAINING_DOCUMENTS * HASHES // max(r.texts, 1) + 1))])
+    order = Window.partitionBy("lang").orderBy("hash")
+    rows = (hashed.where(F.pmod("hash", F.lit(HASHES)) < places[F.col("lang")]).dropDuplicates(["lang", "hash"])
+            .withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAINING_DOCUMENTS).select("lang", "n", "text").collect())
     out: dict[str, bytes] = {}
     for r in sorted(rows, key=lambda r: (frequent[r.lang], r.lang, r.n)):
         out[r.lang] = (out.get(r.lang, b"") + letters(r.text).encode())[:DICTIONARY_BYTES]
@@ -58,9 +70,9 @@ class Languages:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, its score, whether the margin is narrow)."""
-        data = letters(text or "").encode()
-        if not self.names or data.isspace():
+        if not self.names or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0, True
+        data = letters(text).encode()
         sizes = np.array([len(c(data)) for c in self.compress])
         best = int(sizes.argmin())
         score = float(1 / np.exp((sizes[best] - sizes) / BYTES_PER_NAT).sum())

@@ -207,21 +207,23 @@ def draw(df: DataFrame, plan: DataFrame, size: Column, settings: MixSettings = M
 
 
 def mix_amounts(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """How much of each document the mix takes: doc_id, size, source_size, target, taken.
+    """How much of each document the mix takes: doc_id, size, source_size, target, taken, and
+    shards, the output shard of each time that it is taken.
 
     Sizes are in words. Documents that the mix leaves out have taken 0; null and empty
     texts have size 0. Rows that repeat both id and text are drawn alike.
     """
     sized = staged(docs.select("doc_id", "source", document_key().alias("__key"), word_count(F.col("text")).alias("size")), "mix")
     drawn = draw(sized, plan_mix(sized, settings), F.col("size"), settings)
-    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
+                        F.transform("draws", lambda d: d["shard"]).alias("shards"))
 
 
 def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix itself: the columns of docs, a row for each time that a document is taken,
-    every output shard in one partition and in its shuffled order."""
-    keyed = docs.withColumn("__key", document_key())
-    sized = staged(keyed.select("__key", "source", word_count(F.col("text")).alias("size")), "mix")
-    drawn = draw(keyed, plan_mix(sized, settings), word_count(F.col("text")), settings).withColumn("__draw", F.explode("draws"))
-    return (drawn.repartition(settings.shards, F.col("__draw.shard"))
-            .sortWithinPartitions("__draw.shard", "__draw.place").select(*docs.columns))
+    every output shard in one partition and in its shuffled order. Columns of any name are kept."""
+    size = word_count(F.col("text")).alias("size")
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("__key"), "source", size)
+    sized = staged(docs.select(document_key().alias("__key"), "source", size), "mix")
+    drawn = draw(keyed, plan_mix(sized, settings), F.col("size"), settings).select("row", F.explode("draws").alias("draw"))
+    return drawn.repartition(settings.shards, F.col("draw.shard")).sortWithinPartitions("draw.shard", "draw.place").select("row.*")

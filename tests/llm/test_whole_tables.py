@@ -104,6 +104,7 @@ def test_near_duplicates(spark, folder, docs):
 
 
 def test_leaks(spark, folder, docs):
+    assert all(len(words(item.text)) >= 5 for item in jobs.table(spark, folder, "benchmark").collect() if words(item.text))
     held = {i: shingles((d.text or "").lower()) for i, d in docs.items()}
     expected = {}
     for item in jobs.table(spark, folder, "benchmark").collect():
