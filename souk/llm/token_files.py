@@ -11,6 +11,8 @@ carries them, so Spark's committers keep out half-written files of lost executor
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -30,7 +32,14 @@ CACHED_PIECES = 1_000_000
 
 
 class PieceIds(dict):
-    """Ids of pieces as little-endian bytes, filled by a byte-level BPE of the tokenizers library."""
+    """Ids of pieces as little-endian bytes, filled by a byte-level BPE of the tokenizers library.
+
+    A Latin word and the ASCII marks after it are always cut apart and then encoded each on
+    its own. For these the library's model is called directly, which saves most of the time.
+    """
+
+    WORD = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+    PROBE = ["Word", "été,", "\nŁódź", "don't", "\nno.)", "x"]
 
     def __init__(self, model: str):
         from tokenizers import Tokenizer
@@ -39,28 +48,41 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_str(model)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
+        spell = self.tokenizer.pre_tokenizer.pre_tokenize_str  # how the model spells a text's bytes
+        self.spelling = {c: spell(chr(c))[0][0] for c in (*range(0x21, 0x7F), *range(0xC0, 0x250))}
+        self.space, self.feed = spell(" ")[0][0], self.whole(["\n"])[0]
+        self.direct = True
+        self.direct = [self.encode(p) for p in self.PROBE] == self.whole([p if p[0] == "\n" else " " + p for p in self.PROBE])
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in found]
 
-    def of_texts(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, piece: str) -> bytes:
+        word = self.direct and self.WORD.fullmatch(piece)
+        if not word:
+            return self.whole([piece if piece[0] == "\n" else " " + piece])[0]
+        feed, letters, marks = word.groups()
+        tokens = self.model.tokenize(("" if feed else self.space) + letters.translate(self.spelling))
+        if marks:
+            tokens += self.model.tokenize(marks.translate(self.spelling))
+        ids = array("H" if self.kind == "<u2" else "I", [t.id for t in tokens]).tobytes()
+        return self.feed + ids if feed else ids
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(self) < CACHED_PIECES:  # what came first is frequent and stays
+            self[piece] = ids
+        return ids
+
+    def of_text(self, text: str | None) -> bytes:
         """A first piece is looked up as the start of a line, and the line feed's id is dropped."""
-        cuts = [None if not t or any(m in t for m in self.marks) else cut(t) for t in texts]
-        for pieces in cuts:
-            if pieces:
-                pieces[0] = "\n" + pieces[0]
-        new = list(set().union(*filter(None, cuts)).difference(self))
-        for at in range(0, len(new), 2048):  # results of the library take far more memory than the ids
-            some = new[at:at + 2048]
-            self.update(zip(some, self.whole([p if p[0] == "\n" else " " + p for p in some])))
-        feed = np.dtype(self.kind).itemsize
-        rest = iter(self.whole([t or "" for t, pieces in zip(texts, cuts) if pieces is None]))
-        out = [next(rest) if pieces is None else b"".join(map(self.__getitem__, pieces))[feed:] for pieces in cuts]
-        if len(self) > CACHED_PIECES:  # full: what came first is frequent and stays
-            for piece in new:
-                del self[piece]
-        return out
+        pieces = None if not text or any(m in text for m in self.marks) else cut(text)
+        if pieces is None:
+            return self.whole([text or ""])[0]
+        pieces[0] = "\n" + pieces[0]
+        return b"".join(map(self.__getitem__, pieces))[len(self.feed):]
 
 
 @cache
@@ -81,7 +103,7 @@ def _tokenized(docs: DataFrame, model: str, end_id: int) -> tuple[DataFrame, str
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                ids = [i + end for i in known.of_texts(some.column(2).to_pylist())]
+                ids = [known.of_text(t) + end for t in some.column(2).to_pylist()]
                 ends = start + np.cumsum([len(i) // len(end) for i in ids])
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array([start, *ends[:-1]], pa.int64()), some.column(1),
                                                   pa.array(ids, pa.binary())], names=["part", "start", "doc_id", "ids"])
