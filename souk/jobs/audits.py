@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.plans import corrections, quality
 from souk.plans.build import StarBuilder
 from souk.plans.star import dim_customer_rows, dim_product_rows, orphan_customer_ids
+from souk.session import new_work_dir
+from souk.sinks import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def blank_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +75,17 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrival_profile(StarBuilder(spark, tables_dir).orders_feed)
 
 
-
-
 def lost_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per month that the fact table lacks, as it holds one line per order number."""
     b = StarBuilder(spark, tables_dir)
     return corrections.lost_order_lines(b.orders_feed, b.aliases, b.dim_region, b.dim_date)
+
+
+def reattach_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order line with the customer for whom it counts, once e-mail duplicates are removed."""
+    b = StarBuilder(spark, tables_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "reattached"))
+    wh.replace("rattachements", corrections.reattach_duplicates(b.fact_rows, b.customers_feed, b.customer_ids))
+    attached = wh.read("rattachements")
+    log.info("%d customer ids are still orphaned", attached.where("client_rattache IS NULL").select("id_client").distinct().count())
+    return attached

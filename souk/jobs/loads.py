@@ -10,7 +10,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import corrections, exports, warehouse
+from souk.plans import cleaning, corrections, exports, publication, star, warehouse
 from souk.plans.build import StarBuilder
 from souk.session import new_work_dir
 from souk.sinks import Warehouse
@@ -91,3 +91,12 @@ def pseudonymized_export(spark: SparkSession, tables_dir: str, secret: str | Non
     b = StarBuilder(spark, tables_dir)
     written = exports.export_pseudonymized(_warehouse(spark, "export"), b.fact, b.dim_customer, secret or secrets.token_hex(32))
     return written.drop("id_fait")
+
+
+def publish_checked_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the landed order files whose lines all meet the fact table's constraints."""
+    b = StarBuilder(spark, tables_dir)
+    first = cleaning.dedup_orders_first(cleaning.parse_orders(b.orders_feed))
+    named = cleaning.finish_orders(first, b.aliases, carry=("source_file",))
+    report = publication.publish_batches(_warehouse(spark, "publication"), star.fact_staging(named, b.dim_region, carry=("source_file",)))
+    return report.drop("contraintes")

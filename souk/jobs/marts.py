@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import analytics, marts
+from souk.plans import activity, analytics, marts
 from souk.plans.build import StarBuilder
+from souk.session import new_work_dir
+from souk.sinks import Warehouse
 
 
 def _b(spark: SparkSession, tables_dir: str) -> StarBuilder:
@@ -145,3 +147,17 @@ def inactive_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales of products marked inactive in the current catalogue."""
     b = _b(spark, tables_dir)
     return analytics.inactive_product_sales(b.fact_rows, b.dim_date, b.dim_product, b.calendar_rows)
+
+
+def channel_customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending in the first year after signup, per acquisition channel."""
+    b = _b(spark, tables_dir)
+    return analytics.channel_customer_value(b.fact_rows, b.clean_customers)
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers of the last 1, 3 and 12 months, per month and region."""
+    b = _b(spark, tables_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "activity"))
+    activity.add_activity(wh, b.fact_rows, b.dim_date, b.dim_region, b.calendar_rows)
+    return activity.rolling_active_customers(wh, b.dim_region)

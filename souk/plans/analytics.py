@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.functions.dates import key_to_date
 from souk.functions.numbers import half_up_pct, money_sum, rate_pct, round_half_up
+from souk.functions.text import blank_if_null, lower_strip
 from souk.operators.joins import broadcast_bounded
 from souk.operators.ranking import global_ordinal
 from souk.rules import UNKNOWN_REGION
@@ -293,3 +295,23 @@ def view_reconciliation(monthly: DataFrame, regional: DataFrame, fact: DataFrame
     return j.select("annee", "mois", *[v.alias(k) for k, v in money.items()],
                     (money["revenue_total"] - money["revenue_regions"] - money["revenue_unknown_city"])
                     .cast("decimal(20,2)").alias("difference"))
+
+
+def channel_customer_value(fact: DataFrame, customers: DataFrame, first: dt.date = dt.date(2022, 1, 1),
+                           last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """What customers spend in the year after signing up, by acquisition channel and signup year.
+
+    A customer counts once, with the earliest signup; signups outside first..last are left out,
+    as the orders don't cover their first year.
+    """
+    channel = lower_strip(blank_if_null("canal_acquisition"))
+    signups = (customers.where("date_inscription IS NOT NULL").groupBy("id_client")
+               .agg(F.min(F.struct(F.col("date_inscription").alias("signup"), channel.alias("canal"))).alias("s"))
+               .select("id_client", "s.*").where(F.col("signup").between(first, last)))
+    days = fact.groupBy("id_client", "id_temps").agg(F.sum("montant_ligne").alias("spent"))  # few rows even for a very busy customer
+    since = F.datediff(key_to_date("id_temps"), "signup")
+    spent = days.join(signups, "id_client").where(since.between(0, 364)).groupBy("id_client").agg(F.sum("spent").alias("spent"))
+    by_channel = signups.join(spent, "id_client", "left").groupBy("canal", F.year("signup").cast("smallint").alias("annee_inscription")).agg(
+        F.count(F.lit(1)).alias("nb_clients"), F.count("spent").alias("nb_acheteurs"),
+        F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(20,2)").alias("chiffre_affaires"))
+    return by_channel.withColumn("ca_par_client", round_half_up(F.col("chiffre_affaires") / F.col("nb_clients"), 2, 20))

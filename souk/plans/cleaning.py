@@ -87,9 +87,9 @@ def validate_orders(deduped: DataFrame, aliases: DataFrame) -> DataFrame:
     return finish_orders(parse_orders(deduped), aliases)
 
 
-def finish_orders(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
+def finish_orders(parsed: DataFrame, aliases: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drop undated rows and bad quantities or prices, harmonize the city, fill the
-    courier, derive the amount and the return flag."""
+    courier, derive the amount and the return flag. Columns named in `carry` are kept."""
     kept = parsed.where(F.col("date_commande_p").isNotNull()
                         & (F.col("quantite_p") > 0) & (F.col("prix_unitaire_p") > 0))
     harmonized = harmonize_city(kept, "ville_livraison", aliases)
@@ -104,6 +104,7 @@ def finish_orders(parsed: DataFrame, aliases: DataFrame) -> DataFrame:
         F.when(F.col("id_livreur") == "", F.lit(UNKNOWN_COURIER)).otherwise(F.col("id_livreur")).alias("id_livreur"),
         line_amount(F.col("quantite_p"), F.col("prix_unitaire_p")).alias("montant_ligne"),
         (F.col("statut_p") == RETURNED_STATUS).cast("smallint").alias("a_retour"),
+        *carry,
     )
 
 

@@ -147,6 +147,16 @@ def _length_checks(df: DataFrame) -> list[tuple[str, str, Column]]:
             if c in df.columns]
 
 
+def row_checks(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
+    """Constraints that a single row can break: kind, column, and whether the row breaks it.
+
+    Prices and amounts are still in double precision."""
+    not_null = {"dim_temps": ["date_complete"], "dim_client": ["date_debut_validite"]}
+    money = {"dim_produit": ["prix_catalogue"], "fact_commandes": ["prix_unitaire", "montant_ligne"]}
+    return [*[("not_null", c, F.col(c).isNull()) for c in not_null.get(table, [])], *_length_checks(df),
+            *[("decimal_range", c, F.abs(F.col(c)) >= DECIMAL_10_2_LIMIT) for c in money.get(table, [])]]
+
+
 def _key_violations(table: str, df: DataFrame, key: str) -> DataFrame:
     """Rows whose key occurs more than once or is null."""
     per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
@@ -163,13 +173,9 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     the product prices and fact amounts still in double precision (before quarantine).
     """
     keys = {"dim_temps": "id_temps", "dim_region": "id_region", "dim_produit": "id_produit"}
-    not_null = {"dim_temps": ["date_complete"], "dim_client": ["date_debut_validite"]}
-    money = {"dim_produit": ["prix_catalogue"], "fact_commandes": ["prix_unitaire", "montant_ligne"]}
     parts = []
     for table, df in tables.items():
-        checks = [("not_null", c, F.col(c).isNull()) for c in not_null.get(table, [])]
-        checks += _length_checks(df)
-        checks += [("decimal_range", c, F.abs(F.col(c)) >= DECIMAL_10_2_LIMIT) for c in money.get(table, [])]
+        checks = row_checks(table, df)
         if checks:
             counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
             rows = _unpivot_counts(counts, [(f"c{i}", (kind, col)) for i, (kind, col, _) in enumerate(checks)],

@@ -168,7 +168,7 @@ class FactBuild:
     quarantine: DataFrame
 
 
-def fact_staging(clean_orders: DataFrame, dim_region_df: DataFrame) -> DataFrame:
+def fact_staging(clean_orders: DataFrame, dim_region_df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean order rows with their date and city keys, amounts still in double precision."""
     keyed = region_keys(clean_orders, "ville_livraison", dim_region_df)
     return keyed.select(
@@ -178,7 +178,7 @@ def fact_staging(clean_orders: DataFrame, dim_region_df: DataFrame) -> DataFrame
         F.bround("quantite", 0).try_cast("int").alias("quantite"),
         "prix_unitaire", "montant_ligne",
         F.col("statut").alias("statut_commande"),
-        "mode_paiement", "ville_livraison", "id_livreur", "date_livraison", "a_retour",
+        "mode_paiement", "ville_livraison", "id_livreur", "date_livraison", "a_retour", *carry,
     )
 
 
