@@ -84,6 +84,27 @@ def test_fact_layout_prunes_years(spark, small_tables):
     assert "PartitionFilters: [isnotnull(annee" in plan
 
 
+def rows_scanned(df):
+    """Rows that the scan of a query returned, before any filter on single rows."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_filters_on_a_busy_day_read_few_rows(spark, data_root):
+    path = os.path.join(fresh_root(), "fact")
+    fact = StarBuilder(spark, f"{data_root}/sf0.01").fact.withColumn("id_temps", F.lit(20240105))  # made up: all orders on one day
+    warehouse.write_fact_layout(fact, path, files=64)
+    laid = spark.read.parquet(path)
+    total = laid.count()
+    some = laid.groupBy("id_produit").count().orderBy("count", "id_produit").tail(60)[0].id_produit  # neither rare nor a best-seller
+    client = laid.groupBy("id_client").count().orderBy("count", "id_client").tail(1000)[0].id_client
+    for column, value, share in (("id_produit", some, 0.4), ("id_client", client, 0.4), ("id_commande", laid.first().id_commande, 0.05)):
+        found = laid.where(F.col(column) == value)
+        assert found.count() == fact.where(F.col(column) == value).count() > 0
+        assert rows_scanned(found) <= share * total, (column, rows_scanned(found) / total)
+
+
 def test_a_failing_view_does_not_stop_the_others(spark, small_tables):
     wh = Warehouse(spark, fresh_root())
     batches = StarBuilder(spark, small_tables).star_tables()
