@@ -103,6 +103,8 @@ def test_filters_on_a_busy_day_read_few_rows(spark, data_root):
         found = laid.where(F.col(column) == value)
         assert found.count() == fact.where(F.col(column) == value).count() > 0
         assert rows_scanned(found) <= share * total, (column, rows_scanned(found) / total)
+    warehouse.write_fact_layout(fact, f"{path}-1", files=1)
+    assert rows_scanned(spark.read.parquet(f"{path}-1").where("a_retour = 1")) < 0.7 * total  # pages of 20,000 rows
 
 
 def test_a_failing_view_does_not_stop_the_others(spark, small_tables):
