@@ -11,7 +11,7 @@ from souk.operators.keys import assign_dense_keys
 from souk.operators.cities import region_keys
 from souk.plans.build import StarBuilder
 from souk.plans.cleaning import CLEAN_CUSTOMER_COLUMNS, CLEAN_ORDER_COLUMNS
-from souk.plans.star import fact_from_staged, fits_decimal
+from souk.plans.star import fact_from_staged, fits_decimal, refused_rows
 from souk.sinks import Warehouse
 from souk.session import new_work_dir
 
@@ -72,7 +72,7 @@ def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "fact"))
     wh.replace("_staging_fact", b.fact_build.staged)
     staged = wh.read("_staging_fact")
-    wh.replace("quarantine_fact", staged.where(~fits_decimal(staged)))
+    wh.replace("quarantine_fact", refused_rows(staged))
     orphans = (staged.where(fits_decimal(staged)).select("id_client").distinct()
                .join(b.customer_ids, "id_client", "left_anti").count())
     log.info("fact rows name %d customer ids absent from the customer dimension", orphans)

@@ -44,3 +44,9 @@ def test_flag_periods_from_a_table_matches_the_literal_list(spark):
     assert flagged.count() == cal.count()
     both = flagged.join(cal.select("id_temps", "est_ramadan"), "id_temps")
     assert both.where(F.col("flag") != F.col("est_ramadan")).count() == 0
+
+
+def test_fact_keys_take_no_shuffle_of_their_own(spark, small_tables):
+    fact = star.fact_from_staged(StarBuilder(spark, small_tables).fact_build.staged, start_key=5)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(__kb") == 1
