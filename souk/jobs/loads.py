@@ -40,7 +40,7 @@ def load_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append one batch of every star table to newly created, empty tables."""
     wh = _warehouse(spark, "append")
     warehouse.create_star_schema(wh)
-    return warehouse.load_append(wh, StarBuilder(spark, tables_dir).star_tables())
+    return warehouse.load_append(wh, StarBuilder(spark, tables_dir).star_tables(), keyed=True)
 
 
 def load_replace(spark: SparkSession, tables_dir: str) -> DataFrame:

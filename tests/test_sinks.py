@@ -63,6 +63,15 @@ def test_append_continues_keys_and_views_stay(spark, small_tables):
     assert wh.read("dim_client").where(F.col("sk_client") > top).count() == first["dim_client"].rows_added
 
 
+def test_append_raises_the_keys_of_keyed_batches(spark):
+    wh = Warehouse(spark, fresh_root())
+    warehouse.create_star_schema(wh)
+    batch = spark.createDataFrame([(3, "A"), (8, "B")], "id_fait bigint, id_commande string")
+    for _ in range(2):
+        warehouse.load_append(wh, {"fact_commandes": batch}, keyed=True)
+    assert sorted((r.id_fait, r.id_commande) for r in wh.read("fact_commandes").collect()) == [(3, "A"), (8, "B"), (11, "A"), (16, "B")]
+
+
 def test_materialize_keeps_existing_views(spark, small_tables):
     wh = Warehouse(spark, fresh_root())
     warehouse.load_replace(wh, StarBuilder(spark, small_tables).star_tables())
