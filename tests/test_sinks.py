@@ -25,6 +25,12 @@ def test_replace_and_append_publish_whole_versions(spark):
     assert other.current("t").row_count == 1
 
 
+def test_snapshots_are_compressed_with_zstd(spark):
+    wh = Warehouse(spark, fresh_root())
+    wh.replace("t", spark.range(3))
+    assert all(f.endswith(".zstd.parquet") for f in wh.read("t").inputFiles())
+
+
 def test_unpublished_snapshot_is_invisible(spark):
     wh = Warehouse(spark, fresh_root())
     wh.replace("t", spark.range(2))
