@@ -14,6 +14,7 @@ from souk.functions.codes import email_is_valid
 from souk.functions.dates import parse_iso_date, parse_order_date
 from souk.functions.numbers import money_sum, round_half_up
 from souk.operators.cities import harmonize_city
+from souk.operators.dedup import frequent_keys
 from souk.plans import cleaning
 from souk.rules import COLUMN_LENGTH_LIMITS, DECIMAL_10_2_LIMIT, UNKNOWN_CITY, UNKNOWN_STATUS
 from souk.sources.feeds import ORDER_TEXT_COLUMNS
@@ -201,12 +202,27 @@ def orphan_product_lines(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def duplicate_order_conflicts(raw_orders: DataFrame) -> DataFrame:
     """Raw order numbers on several rows: copies, files, distinct versions, first copy.
 
-    Versions compare the eleven feed columns with null equal to null.
+    Versions compare the eleven feed columns with null equal to null. Rows are shuffled once, by
+    their number, and counted there. The most frequent numbers, which could fill one task, are
+    counted before a shuffle instead.
     """
-    version = F.struct(*[F.col(c) for c in ORDER_TEXT_COLUMNS])
-    per_version = raw_orders.groupBy("id_commande", version.alias("v")).agg(
+    top = F.broadcast(frequent_keys(raw_orders, "id_commande"))
+    rare = _order_versions(raw_orders.join(top, "id_commande", "left_anti")).repartition("id_commande")
+    frequent = _order_versions(raw_orders.join(top, "id_commande", "left_semi"))
+    return _count_versions(rare).unionByName(_count_versions(frequent))
+
+
+def _order_versions(raw_orders: DataFrame) -> DataFrame:
+    """Each row's number and position, and a digest of its other texts in their place. Texts go into
+    it with their lengths, so different rows can't look alike."""
+    texts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in ORDER_TEXT_COLUMNS[1:]]
+    return raw_orders.select("id_commande", F.unhex(F.md5(F.concat(*texts))).alias("v"), "source_file", "line_no")
+
+
+def _count_versions(rows: DataFrame) -> DataFrame:
+    per_version = rows.groupBy("id_commande", "v").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("source_file", "line_no")).alias("first"))
-    per_file = raw_orders.groupBy("id_commande", "source_file").agg(F.lit(1).alias("one"))
+    per_file = rows.groupBy("id_commande", "source_file").agg(F.lit(1).alias("one"))
     files = per_file.groupBy("id_commande").agg(F.count(F.lit(1)).alias("files"))
     agg = per_version.groupBy("id_commande").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"), F.min("first").alias("first"))
