@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from souk.operators.dedup import keep_first, keep_first_of_many, without_beaten
+from souk.plans.corrections import latest_states
 from souk.plans.quality import duplicate_order_conflicts
 from souk.sources.feeds import ORDER_TEXT_COLUMNS
 
@@ -29,6 +30,11 @@ def test_first_of_many_sorts_no_whole_input_before_its_shuffle(spark):
     assert sorts[0] and not sorts[1]
 
 
+def _shuffled_by(plan, key):
+    """What the plan does before it shuffles by the key."""
+    return [part.split("Exchange ")[0] for part in plan.split(f"hashpartitioning({key}")[1:]]
+
+
 def test_conflicts_of_rare_and_frequent_numbers_shuffle_no_texts(spark):
     rows = (spark.range(400, numPartitions=3)
             .select(F.when(F.col("id") % 4 == 0, "").otherwise(F.concat(F.lit("n"), (F.col("id") % 170).cast("string"))).alias("id_commande"),
@@ -43,3 +49,10 @@ def test_conflicts_of_rare_and_frequent_numbers_shuffle_no_texts(spark):
     got = duplicate_order_conflicts(rows)
     assert {tuple(r) for r in got.collect()} == expected
     assert "named_struct(id_commande" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_latest_states_are_sorted_after_their_shuffle(spark):
+    feed = spark.createDataFrame([("c", "p", "livree", "", "", "f", 1)], "id_commande string, id_produit string, statut string, "
+                                 "date_livraison string, id_livreur string, source_file string, line_no long")
+    before = _shuffled_by(latest_states(feed)._jdf.queryExecution().executedPlan().toString(), "id_commande")
+    assert before and not any("Aggregate" in part or "Sort [" in part for part in before)
