@@ -79,3 +79,12 @@ def test_another_city_reference_needs_a_full_load(spark, small_tables, tmp_path)
     feeds["ref_cities"] = feeds["ref_cities"].where("line_no > 2")
     with pytest.raises(increments.CityReferenceChanged):
         increments.IncrementalLoad(wh, feeds).run(ENDS[1])
+
+
+def test_a_first_run_stores_its_order_lines_without_a_second_copy(spark, small_tables, tmp_path):
+    feeds = {name: read_table(spark, small_tables, name) for name in [*FEEDS, "ref_cities"]}
+    wh = Warehouse(spark, str(tmp_path))
+    increments.IncrementalLoad(wh, feeds).run(ENDS[0])
+    assert wh.exists("_landed_fact_commandes") and not wh.exists("_winners_fact_commandes")
+    ids = wh.read("fact_commandes").select("id_fait")
+    assert ids.where("id_fait > 0").distinct().count() == ids.count() > 0
